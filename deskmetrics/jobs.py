@@ -14,10 +14,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.config import DEFAULT
-from deskmetrics.plans import audits, hourly, scorecard, shifts, sla, volume
-from deskmetrics.session import job_dir
-from deskmetrics.sources.tables import read_excluded_moderators, read_tickets
+from deskmetrics.plans import audits, bundle, hourly, scorecard, shifts, sla, volume
+from deskmetrics.session import fresh_dir, job_dir
+from deskmetrics.sources import workbook
+from deskmetrics.sources.tables import read_excluded_moderators, read_sheet_cells, read_tickets, table_path
+from deskmetrics.streaming import tickets as ticket_streams
+from deskmetrics.streaming import workbooks as workbook_streams
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,11 +113,11 @@ def activity_matrix_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shift_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shift label per moderator; also writes every ticket with its label to
-    ``<shared>/deskmetrics/shift_assignment/labelled_tickets``."""
+    ``labelled_tickets`` in a new run folder under the shared folder."""
     t = _tickets(spark, tables_dir)
     labels = shifts.shift_assignment(t)
-    out = os.path.join(job_dir(spark, "shift_assignment"), "labelled_tickets")
-    shifts.label_tickets(t, labels).write.mode("overwrite").parquet(out)
+    out = os.path.join(fresh_dir(spark, "shift_assignment"), "labelled_tickets")
+    shifts.label_tickets(t, labels).write.parquet(out)
     return labels
 
 
@@ -234,19 +236,18 @@ def exclusion_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticket_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect counts; also writes the flagged records with their issue names
-    to ``<shared>/deskmetrics/ticket_quality_audit/quarantine``."""
+    to ``quarantine`` in a new run folder under the shared folder."""
     t = _tickets(spark, tables_dir)
-    out = os.path.join(job_dir(spark, "ticket_quality_audit"), "quarantine")
-    audits.flagged_tickets(t).write.mode("overwrite").parquet(out)
+    out = os.path.join(fresh_dir(spark, "ticket_quality_audit"), "quarantine")
+    audits.flagged_tickets(t).write.parquet(out)
     return audits.ticket_quality_audit(t)
 
 
 def merge_repeated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged requests; also writes them to
-    ``<shared>/deskmetrics/merge_repeated_requests/requests`` and returns the
-    written table."""
-    out = os.path.join(job_dir(spark, "merge_repeated_requests"), "requests")
-    audits.merge_repeated_requests(_tickets(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    """Merged requests, written to ``requests`` in a new run folder under the
+    shared folder; returns the written table."""
+    out = os.path.join(fresh_dir(spark, "merge_repeated_requests"), "requests")
+    audits.merge_repeated_requests(_tickets(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -257,3 +258,90 @@ def reopened_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_team_moderators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.multi_team_moderators(_tickets(spark, tables_dir))
 
+
+
+# Workbook ingest -------------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every workbook's first sheet, written with the quarantine
+    to a new run folder; returns the written typed rows."""
+    out = fresh_dir(spark, "workbook_ingest")
+    good, bad = workbook.workbook_rows(read_sheet_cells(spark, tables_dir))
+    good.write.parquet(os.path.join(out, "tickets"))
+    bad.write.parquet(os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "tickets"))
+
+
+def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir)
+
+
+def skip_leading_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook.skip_leading_rows(_ingest(spark, tables_dir))
+
+
+def incremental_workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the landed cells, one workbook at most once, into a new run folder."""
+    return workbook_streams.run_incremental_ingest(
+        spark, table_path(tables_dir, "sheet_cells"), fresh_dir(spark, "incremental_workbook_ingest")
+    )
+
+
+# Report bundle -----------------------------------------------------------------------
+
+
+def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the eight reports under ``<shared>/deskmetrics/report_bundle``
+    (each run in its own folder, readers see the latest) and returns the manifest."""
+    return bundle.write_report_bundle(
+        _tickets(spark, tables_dir), read_excluded_moderators(spark, tables_dir), job_dir(spark, "report_bundle")
+    )
+
+
+def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_report_refresh(
+        spark,
+        table_path(tables_dir, "tickets"),
+        read_excluded_moderators(spark, tables_dir),
+        fresh_dir(spark, "incremental_report_refresh"),
+    )
+
+
+# Ticket streams ----------------------------------------------------------------------
+
+
+def _stream_args(spark: SparkSession, tables_dir: str, job: str) -> tuple[SparkSession, str, str]:
+    return spark, table_path(tables_dir, "tickets"), fresh_dir(spark, job)
+
+
+def late_ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_late_ticket_quarantine(*_stream_args(spark, tables_dir, "late_ticket_quarantine"))
+
+
+def streaming_ticket_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_ticket_dedup(*_stream_args(spark, tables_dir, "streaming_ticket_dedup"))
+
+
+def streaming_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_daily_volume(*_stream_args(spark, tables_dir, "streaming_daily_volume"))
+
+
+def streaming_sla_breach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_sla_breach_counts(*_stream_args(spark, tables_dir, "streaming_sla_breach_counts"))
+
+
+def streaming_moderator_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_moderator_hourly_load(*_stream_args(spark, tables_dir, "streaming_moderator_hourly_load"))
+
+
+def streaming_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_hourly_arrivals(*_stream_args(spark, tables_dir, "streaming_hourly_arrivals"))
+
+
+def streaming_wait_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_wait_breach_alerts(*_stream_args(spark, tables_dir, "streaming_wait_breach_alerts"))
+
+
+def moderator_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticket_streams.run_moderator_sessions(*_stream_args(spark, tables_dir, "moderator_sessions"))

@@ -9,9 +9,9 @@ does not scale. Here the ranks are located with radix histograms instead:
    spread over all tasks. A running sum over the buckets of a group (a few
    thousand rows at most for durations) tells which bucket holds each wanted
    rank.
-2. Keep only the rows of those buckets (a semi-join against a table of at most
-   two buckets per quantile and group) and repeat with finer buckets
-   (``value >> 16``), then with the exact values.
+2. Keep only the rows of those buckets (a join against a table of at most two
+   buckets per quantile and group, which adaptive execution broadcasts) and
+   repeat with finer buckets (``value >> 16``), then with the exact values.
 
 Every window therefore sorts at most 2**16 rows, whatever the group size, and
 each pass reads the input once. Values are whole numbers (microseconds here);
@@ -81,17 +81,17 @@ def exact_quantiles(
 
     prev_shift = first
     for shift in shifts[1:]:
+        # One row per selected bucket, carrying the ranks wanted inside it.
+        # Joining the rows to it both filters them and hands the ranks on, so
+        # every level reads the previous level's result exactly once.
         wanted = cands.groupBy(*keys, "_p").agg(
             F.collect_list(F.struct("_n", "_k", "_r")).alias("_t")
         )
         sub = join_null_safe(
-            rows.withColumn("_p", F.shiftright("_v", prev_shift)),
-            wanted.select(*keys, "_p"),
-            [*keys, "_p"],
-            "left_semi",
+            rows.withColumn("_p", F.shiftright("_v", prev_shift)), wanted, [*keys, "_p"]
         )
         hist = sub.groupBy(*keys, "_p", F.shiftright("_v", shift).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c")
+            F.count(F.lit(1)).alias("_c"), F.first("_t").alias("_t")
         )
         running = Window.partitionBy(*keys, "_p").orderBy("_b").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -99,11 +99,10 @@ def exact_quantiles(
         hist = hist.withColumn("_hi", F.sum("_c").over(running)).withColumn(
             "_lo", F.col("_hi") - F.col("_c")
         )
-        matched = join_null_safe(hist, wanted, [*keys, "_p"])
         hits = F.filter(
             "_t", lambda t: (t["_r"] >= F.col("_lo")) & (t["_r"] < F.col("_hi"))
         )
-        cands = matched.select(*keys, "_b", "_lo", F.explode(hits).alias("_t")).select(
+        cands = hist.select(*keys, "_b", "_lo", F.explode(hits).alias("_t")).select(
             *keys,
             F.col("_t._n").alias("_n"),
             F.col("_t._k").alias("_k"),

@@ -1,0 +1,2 @@
+-- Once the whole table has arrived, the refreshed reports equal the report bundle.
+SELECT * FROM (@report_bundle@)

@@ -1,0 +1,10 @@
+-- Manifest of the eight written reports: name, row count and column count.
+SELECT * FROM (
+    SELECT 'daily_volume' AS report, (SELECT COUNT(*) FROM (@daily_volume@)) AS rows, 5 AS columns
+    UNION ALL SELECT 'hourly_profile', (SELECT COUNT(*) FROM (@hourly_profile@)), 19
+    UNION ALL SELECT 'moderator_scorecard', (SELECT COUNT(*) FROM (@moderator_scorecard@)), 32
+    UNION ALL SELECT 'shift_load_forecast', (SELECT COUNT(*) FROM (@shift_load_forecast@)), 7
+    UNION ALL SELECT 'wait_time_sla', (SELECT COUNT(*) FROM (@wait_time_sla@)), 16
+    UNION ALL SELECT 'handling_time_sla', (SELECT COUNT(*) FROM (@handling_time_sla@)), 11
+    UNION ALL SELECT 'moderator_workload', (SELECT COUNT(*) FROM (@moderator_workload@)), 5
+    UNION ALL SELECT 'representative_scorecard', (SELECT COUNT(*) FROM (@representative_scorecard@)), 28)

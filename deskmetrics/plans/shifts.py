@@ -80,24 +80,21 @@ def activity_matrix(rates: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame
     )
 
 
-def shift_members(starts: DataFrame, config: DeskConfig = DEFAULT, keys: Sequence[str] = ()) -> DataFrame:
-    """Members of each shift window, optionally within groups of ``keys``.
+def _active_hours(starts: DataFrame, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
+    """Distinct (keys, moderator, working start hour or NULL) of the rows."""
+    working = F.when(_in_working_hours("start_time", config), F.hour("start_time"))
+    return starts.select(*keys, "moderator", working.alias("hour")).distinct()
 
-    ``starts`` has ``keys``, ``moderator`` and ``start_time``. For window W,
-    H counts W's hours in which some non-NULL moderator started a ticket and
-    a counts those in which this moderator did; members have ``a >= 1`` and
-    ``H - a <= config.max_idle_shift_hours``. H is counted, never assumed.
-    """
+
+def _members_from_hours(active: DataFrame, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
     keys = list(keys)
-    active = (
-        starts.where(F.col("moderator").isNotNull() & _in_working_hours("start_time", config))
-        .select(*keys, "moderator", F.hour("start_time").alias("hour"))
+    worked_hours = (
+        active.where(F.col("moderator").isNotNull() & F.col("hour").isNotNull())
         .withColumn("shift_window", _window_of(F.col("hour"), config))
         .where(F.col("shift_window").isNotNull())
-        .distinct()
     )
-    staffed = active.groupBy(*keys, "shift_window").agg(F.count_distinct("hour").alias("staffed_hours"))
-    worked = active.groupBy(*keys, "shift_window", "moderator").agg(F.count("*").alias("worked_hours"))
+    staffed = worked_hours.groupBy(*keys, "shift_window").agg(F.count_distinct("hour").alias("staffed_hours"))
+    worked = worked_hours.groupBy(*keys, "shift_window", "moderator").agg(F.count("*").alias("worked_hours"))
     return (
         worked.join(staffed, [*keys, "shift_window"])
         .where(
@@ -108,6 +105,19 @@ def shift_members(starts: DataFrame, config: DeskConfig = DEFAULT, keys: Sequenc
     )
 
 
+def shift_members(starts: DataFrame, config: DeskConfig = DEFAULT, keys: Sequence[str] = ()) -> DataFrame:
+    """Members of each shift window, optionally within groups of ``keys``.
+
+    ``starts`` has ``keys``, ``moderator`` and ``start_time``. For window W,
+    H counts W's hours in which some non-NULL moderator started a ticket and
+    a counts those in which this moderator did; members have ``a >= 1`` and
+    ``H - a <= config.max_idle_shift_hours``. H is counted, never assumed.
+    The tickets are reduced to distinct (moderator, hour) pairs first, so the
+    rule itself runs on a table the size of the roster times 16 hours.
+    """
+    return _members_from_hours(_active_hours(starts, config, keys), config, keys)
+
+
 def _labels_from_members(members: DataFrame, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
     flags = members.groupBy(*keys, "moderator").agg(
         F.count("*").alias("windows"), F.max("shift_window").alias("only_window")
@@ -124,10 +134,15 @@ def _labels_from_members(members: DataFrame, config: DeskConfig, keys: Sequence[
 def shift_assignment(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
     """One row per distinct moderator value (NULL included): its shift label,
     ``'in both'``, a window label, or ``'Not found'``. The label holds for all
-    of the moderator's tickets whatever their hour."""
-    labels = _labels_from_members(shift_members(tickets, config), config)
+    of the moderator's tickets whatever their hour.
+
+    Both the roster and the membership rule come from one distinct
+    (moderator, working hour) projection, so the tickets are read once.
+    """
+    active = _active_hours(tickets, config)
+    labels = _labels_from_members(_members_from_hours(active, config), config)
     return (
-        tickets.select("moderator")
+        active.select("moderator")
         .distinct()
         .join(labels, "moderator", "left")
         .select("moderator", F.coalesce("label", F.lit(config.no_shift_label)).alias("shift"))
