@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import audits, bundle, hourly, scorecard, shifts, sla, volume
+from deskmetrics.plans import approx, audits, bundle, forecast, hourly, scorecard, shifts, sla, volume
 from deskmetrics.session import fresh_dir, job_dir
 from deskmetrics.sources import workbook
 from deskmetrics.sources.tables import read_excluded_moderators, read_sheet_cells, read_tickets, table_path
@@ -345,3 +345,37 @@ def streaming_wait_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def moderator_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticket_streams.run_moderator_sessions(*_stream_args(spark, tables_dir, "moderator_sessions"))
+
+
+# Approximate statistics -----------------------------------------------------------------
+
+
+def approx_wait_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_wait_quartiles(_tickets(spark, tables_dir))
+
+
+def approx_handling_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_handling_percentiles(_tickets(spark, tables_dir))
+
+
+def approx_distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_requests(_tickets(spark, tables_dir))
+
+
+def approx_hot_moderators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_hot_moderators(_tickets(spark, tables_dir))
+
+
+# Learned analyses ----------------------------------------------------------------------
+
+
+def representative_period_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.representative_period_detection(_tickets(spark, tables_dir))
+
+
+def slot_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.slot_demand_forecast(_tickets(spark, tables_dir))
+
+
+def shift_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.shift_clustering(_tickets(spark, tables_dir))
