@@ -192,8 +192,12 @@ def moderator_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scorecard(t: DataFrame, match_team: bool = False) -> DataFrame:
     labels = shifts.shift_assignment(t)
     workload = scorecard.moderator_workload(t, shifts.shift_throughput(t, labels))
+    summary = sla.moderator_duration_summary(t)
     return scorecard.moderator_scorecard(
-        workload, sla.wait_time_sla(t, labels), sla.handling_time_sla(t, labels), match_team=match_team
+        workload,
+        sla.wait_time_sla(t, labels, summary=summary),
+        sla.handling_time_sla(t, labels, summary=summary),
+        match_team=match_team,
     )
 
 

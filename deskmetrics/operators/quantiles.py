@@ -90,8 +90,11 @@ def exact_quantiles(
         sub = join_null_safe(
             rows.withColumn("_p", F.shiftright("_v", prev_shift)), wanted, [*keys, "_p"]
         )
-        hist = sub.groupBy(*keys, "_p", F.shiftright("_v", shift).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.first("_t").alias("_t")
+        # The rank list depends only on (keys, _p), so grouping by it too
+        # leaves the groups unchanged and keeps a hash aggregate (a first()
+        # over an array would force a sort-based one).
+        hist = sub.groupBy(*keys, "_p", "_t", F.shiftright("_v", shift).alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c")
         )
         running = Window.partitionBy(*keys, "_p").orderBy("_b").rowsBetween(
             Window.unboundedPreceding, Window.currentRow

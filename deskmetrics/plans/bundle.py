@@ -59,8 +59,9 @@ def write_report_bundle(
     out["daily_volume"] = save(volume.daily_volume(tickets, config), "daily_volume")
     out["hourly_profile"] = save(hourly.hourly_profile(tickets, config), "hourly_profile")
     out["shift_load_forecast"] = save(hourly.shift_load_forecast(out["hourly_profile"], config), "shift_load_forecast")
-    out["wait_time_sla"] = save(sla.wait_time_sla(tickets, labels, config), "wait_time_sla")
-    out["handling_time_sla"] = save(sla.handling_time_sla(tickets, labels, config), "handling_time_sla")
+    summary = save(sla.moderator_duration_summary(tickets, config), "_work/moderator_durations")
+    out["wait_time_sla"] = save(sla.wait_time_sla(tickets, labels, config, summary), "wait_time_sla")
+    out["handling_time_sla"] = save(sla.handling_time_sla(tickets, labels, config, summary), "handling_time_sla")
     out["moderator_workload"] = save(scorecard.moderator_workload(tickets, throughput), "moderator_workload")
     out["moderator_scorecard"] = save(
         scorecard.moderator_scorecard(out["moderator_workload"], out["wait_time_sla"], out["handling_time_sla"]),

@@ -96,77 +96,106 @@ def _moderator_team_shift(tickets: DataFrame, assignment: DataFrame, config: Des
     )
 
 
-def handling_time_sla(tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
-    """One row per distinct (moderator, team, shift); handling statistics per
-    moderator across all their rows. The breach share counts rows with a NULL
-    handling time in the denominator and is NULL (not 0) when nothing breached;
-    ``_wh`` figures keep requests that arrived in working hours. The NULL
-    moderator's statistics are all NULL."""
-    h = handling_micros()
-    wh = F.hour("request_time").between(config.first_working_hour, config.last_working_hour)
-    rows = tickets.where(F.col("moderator").isNotNull()).select("moderator", h.alias("h"), wh.alias("wh"))
-    summary = duration_summary(
+# Series of the per-moderator summary: (value, row condition, quantiles).
+def _moderator_series(config: DeskConfig) -> dict[str, tuple[Column, Column | None, dict[str, float]]]:
+    wh = F.col("wh")
+    return {
+        "wait": (F.col("w"), None, {"q1": 0.25, "med": 0.5, "q3": 0.75}),
+        "wait_wh": (F.col("w"), wh, {"med": 0.5}),
+        "wait_rep": (F.col("w"), F.col("rep"), {"med": 0.5}),
+        "handling": (F.col("h"), None, {"med": 0.5}),
+        "handling_wh": (F.col("h"), wh, {"med": 0.5}),
+    }
+
+
+HANDLING_SERIES = ("handling", "handling_wh")
+WAIT_SERIES = ("wait", "wait_wh", "wait_rep")
+
+
+def moderator_duration_summary(
+    tickets: DataFrame, config: DeskConfig = DEFAULT, series: Sequence[str] = WAIT_SERIES + HANDLING_SERIES
+) -> DataFrame:
+    """Per non-NULL moderator, over all their rows: row count, breaches of
+    both limits, and mean, maximum and quantiles (minutes) of the wait and
+    handling series. ``_wh`` keeps requests that arrived in working hours,
+    ``_rep`` pick-ups on or after ``config.moderator_cutoff``.
+
+    ``wait_time_sla`` and ``handling_time_sla`` accept this table, so a
+    report needing both computes every quantile in one pass.
+    """
+    rows = tickets.where(F.col("moderator").isNotNull()).select(
+        "moderator",
+        wait_micros().alias("w"),
+        handling_micros().alias("h"),
+        F.hour("request_time").between(config.first_working_hour, config.last_working_hour).alias("wh"),
+        (date_of("start_time") >= F.lit(config.moderator_cutoff)).alias("rep"),
+    )
+    chosen = {k: v for k, v in _moderator_series(config).items() if k in series}
+    return duration_summary(
         rows,
         ["moderator"],
-        {"all": (F.col("h"), None), "wh": (F.col("h"), F.col("wh"))},
-        {"all": {"med": 0.5}, "wh": {"med": 0.5}},
+        {k: (v, cond) for k, (v, cond, _) in chosen.items()},
+        {k: q for k, (_, _, q) in chosen.items()},
         extra_aggs=[
-            F.count("*").alias("tot_num_solv"),
-            F.count_if(F.col("h") > _limit_micros(config.handling_limit_minutes)).alias("breaches"),
+            F.count("*").alias("tickets"),
+            F.count_if(F.col("w") > _limit_micros(config.wait_limit_minutes)).alias("wait_breaches"),
+            F.count_if(F.col("h") > _limit_micros(config.handling_limit_minutes)).alias("handling_breaches"),
         ],
     )
+
+
+def handling_time_sla(
+    tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT, summary: DataFrame | None = None
+) -> DataFrame:
+    """One row per distinct (moderator, team, shift); handling statistics per
+    moderator across all their rows. The breach share counts rows with a NULL
+    handling time in the denominator and is NULL (not 0) when nothing breached;
+    ``_wh`` figures keep requests that arrived in working hours. The NULL
+    moderator's statistics are all NULL."""
+    if summary is None:
+        summary = moderator_duration_summary(tickets, config, HANDLING_SERIES)
     keys = _moderator_team_shift(tickets, assignment, config)
     return keys.join(summary, "moderator", "left").select(
         "moderator",
-        "tot_num_solv",
-        F.when(F.col("breaches") > 0, F.col("breaches") / F.col("tot_num_solv") * 100).alias("handling_breach_pct"),
-        F.col("all_avg").alias("avg_time_solv"),
-        F.col("all_med").alias("med_time_solv"),
-        F.col("all_max").alias("max_time_solv"),
-        F.col("wh_avg").alias("avg_time_solv_wh"),
-        F.col("wh_med").alias("med_time_solv_wh"),
-        F.col("wh_max").alias("max_time_solv_wh"),
+        F.col("tickets").alias("tot_num_solv"),
+        F.when(F.col("handling_breaches") > 0, F.col("handling_breaches") / F.col("tickets") * 100).alias(
+            "handling_breach_pct"
+        ),
+        F.col("handling_avg").alias("avg_time_solv"),
+        F.col("handling_med").alias("med_time_solv"),
+        F.col("handling_max").alias("max_time_solv"),
+        F.col("handling_wh_avg").alias("avg_time_solv_wh"),
+        F.col("handling_wh_med").alias("med_time_solv_wh"),
+        F.col("handling_wh_max").alias("max_time_solv_wh"),
         "team",
         "shift",
     )
 
 
-def wait_time_sla(tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+def wait_time_sla(
+    tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT, summary: DataFrame | None = None
+) -> DataFrame:
     """As ``handling_time_sla`` for the wait from arrival to pick-up, with
     quartiles, a working-hours series and a representative series of tickets
     picked up on or after ``config.moderator_cutoff``. Negative waits are kept."""
-    w = wait_micros()
-    wh = F.hour("request_time").between(config.first_working_hour, config.last_working_hour)
-    rep = date_of("start_time") >= F.lit(config.moderator_cutoff)
-    rows = tickets.where(F.col("moderator").isNotNull()).select(
-        "moderator", w.alias("w"), wh.alias("wh"), rep.alias("rep")
-    )
-    summary = duration_summary(
-        rows,
-        ["moderator"],
-        {"all": (F.col("w"), None), "wh": (F.col("w"), F.col("wh")), "rep": (F.col("w"), F.col("rep"))},
-        {"all": {"q1": 0.25, "med": 0.5, "q3": 0.75}, "wh": {"med": 0.5}, "rep": {"med": 0.5}},
-        extra_aggs=[
-            F.count("*").alias("tot_num_start"),
-            F.count_if(F.col("w") > _limit_micros(config.wait_limit_minutes)).alias("breaches"),
-        ],
-    )
+    if summary is None:
+        summary = moderator_duration_summary(tickets, config, WAIT_SERIES)
     keys = _moderator_team_shift(tickets, assignment, config)
     return keys.join(summary, "moderator", "left").select(
         "moderator",
-        "tot_num_start",
-        F.when(F.col("breaches") > 0, F.col("breaches") / F.col("tot_num_start") * 100).alias("wait_breach_pct"),
-        F.col("all_avg").alias("avg_time_start"),
-        F.col("all_q1").alias("quart1_time_start"),
-        F.col("all_med").alias("med_time_start"),
-        F.col("all_q3").alias("quart3_time_start"),
-        F.col("all_max").alias("max_time_start"),
-        F.col("wh_avg").alias("avg_time_start_wh"),
-        F.col("wh_med").alias("med_time_start_wh"),
-        F.col("wh_max").alias("max_time_start_wh"),
-        F.col("rep_avg").alias("avg_time_start_rep"),
-        F.col("rep_med").alias("med_time_start_rep"),
-        F.col("rep_max").alias("max_time_start_rep"),
+        F.col("tickets").alias("tot_num_start"),
+        F.when(F.col("wait_breaches") > 0, F.col("wait_breaches") / F.col("tickets") * 100).alias("wait_breach_pct"),
+        F.col("wait_avg").alias("avg_time_start"),
+        F.col("wait_q1").alias("quart1_time_start"),
+        F.col("wait_med").alias("med_time_start"),
+        F.col("wait_q3").alias("quart3_time_start"),
+        F.col("wait_max").alias("max_time_start"),
+        F.col("wait_wh_avg").alias("avg_time_start_wh"),
+        F.col("wait_wh_med").alias("med_time_start_wh"),
+        F.col("wait_wh_max").alias("max_time_start_wh"),
+        F.col("wait_rep_avg").alias("avg_time_start_rep"),
+        F.col("wait_rep_med").alias("med_time_start_rep"),
+        F.col("wait_rep_max").alias("max_time_start_rep"),
         "team",
         "shift",
     )
