@@ -1,0 +1,100 @@
+"""Stored cells of ``.xlsx`` workbooks as a DataFrame, one row per cell.
+
+Workbook files are read with Spark's ``binaryFile`` source; each file is
+decoded inside a task (a workbook is a zip archive and cannot be split), so
+many workbooks are read in parallel. The output has the columns of the
+``sheet_cells`` table, which ``deskmetrics.sources.workbook`` turns into typed
+ticket rows. Values are kept as stored: numbers and serial dates as their
+text, shared strings resolved, inline strings as written.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from deskmetrics.sources.tables import SHEET_CELL_SCHEMA
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+COLUMNS = [f.name for f in SHEET_CELL_SCHEMA.fields]
+
+
+def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in archive.namelist():
+        return []
+    strings = []
+    for _, elem in ElementTree.iterparse(archive.open("xl/sharedStrings.xml")):
+        if elem.tag == f"{MAIN}si":
+            strings.append("".join(t.text or "" for t in elem.iter(f"{MAIN}t")))
+            elem.clear()
+    return strings
+
+
+def _sheets(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], bool]:
+    """(sheet name, part path) in workbook order, and the 1904 date flag."""
+    book = ElementTree.parse(archive.open("xl/workbook.xml")).getroot()
+    props = book.find(f"{MAIN}workbookPr")
+    date1904 = props is not None and props.get("date1904", "0").lower() in ("1", "true")
+    rels = ElementTree.parse(archive.open("xl/_rels/workbook.xml.rels")).getroot()
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{PKG_REL}Relationship")}
+    sheets = []
+    for sheet in book.iter(f"{MAIN}sheet"):
+        target = targets[sheet.get(f"{DOC_REL}id")]
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        sheets.append((sheet.get("name"), path))
+    return sheets, date1904
+
+
+def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
+    """Every stored cell of one workbook, as ``sheet_cells`` tuples."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        strings = _shared_strings(archive)
+        sheets, date1904 = _sheets(archive)
+        for index, (sheet_name, part) in enumerate(sheets):
+            for _, elem in ElementTree.iterparse(archive.open(part)):
+                if elem.tag != f"{MAIN}c":
+                    continue
+                match = CELL_REF.match(elem.get("r", ""))
+                if match:
+                    kind = elem.get("t", "n")
+                    if kind == "inlineStr":
+                        value = "".join(t.text or "" for t in elem.iter(f"{MAIN}t"))
+                    else:
+                        v = elem.find(f"{MAIN}v")
+                        value = v.text if v is not None else None
+                        if kind == "s" and value is not None:
+                            value = strings[int(value)]
+                        elif kind == "str":
+                            kind = "s"
+                    yield (file_name, sheet_name, index, int(match.group(2)), match.group(1), kind, value, date1904)
+                elem.clear()
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            rows.extend(decode_workbook(posixpath.basename(path), bytes(content)))
+        yield pd.DataFrame(rows, columns=COLUMNS)
+
+
+def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The stored cells of every workbook under ``folder`` (recursively)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "content")
+    )
+    return files.mapInPandas(_decode_batches, SHEET_CELL_SCHEMA)

@@ -1,0 +1,84 @@
+"""Reading real workbook files: cells written into small .xlsx archives by the
+test come back as the same cells, and ingest to the same ticket rows."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import zipfile
+from datetime import datetime
+from xml.sax.saxutils import escape
+
+from deskmetrics.sources.workbook import workbook_rows
+from deskmetrics.sources.xlsx import read_workbook_cells
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def write_xlsx(path, sheets, date1904=False):
+    """sheets: [(name, {row: {col: (type, value)}})]; 's' values go to the
+    shared-string table, 'inlineStr' values stay in the cell."""
+    shared: list[str] = []
+    parts = {}
+    for i, (_, rows) in enumerate(sheets, start=1):
+        xml_rows = []
+        for r in sorted(rows):
+            cells = []
+            for c, (t, v) in sorted(rows[r].items()):
+                if t == "s":
+                    shared.append(v)
+                    cells.append(f'<c r="{c}{r}" t="s"><v>{len(shared) - 1}</v></c>')
+                elif t == "inlineStr":
+                    cells.append(f'<c r="{c}{r}" t="inlineStr"><is><t>{escape(v)}</t></is></c>')
+                else:
+                    cells.append(f'<c r="{c}{r}"><v>{v}</v></c>')
+            xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+        parts[f"xl/worksheets/sheet{i}.xml"] = f'<worksheet {NS}><sheetData>{"".join(xml_rows)}</sheetData></worksheet>'
+    sheet_list = "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, (n, _) in enumerate(sheets, 1))
+    pr = '<workbookPr date1904="1"/>' if date1904 else "<workbookPr/>"
+    parts["xl/workbook.xml"] = f"<workbook {NS} {RNS}>{pr}<sheets>{sheet_list}</sheets></workbook>"
+    rels = "".join(
+        f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
+        f'Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(sheets) + 1)
+    )
+    parts["xl/_rels/workbook.xml.rels"] = (
+        f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>'
+    )
+    items = "".join(f"<si><t>{escape(s)}</t></si>" for s in shared)
+    parts["xl/sharedStrings.xml"] = f"<sst {NS}>{items}</sst>"
+    with zipfile.ZipFile(path, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+
+
+def test_cells_and_rows_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="deskmetrics-xlsx-")
+    # Made-up tickets for the test, in two workbooks with different column orders.
+    first = {
+        1: {"A": ("s", "id_request"), "B": ("s", "moderator"), "C": ("s", "team"), "D": ("s", "start_time")},
+        2: {"A": ("n", "1"), "B": ("n", "117"), "C": ("s", "retail"), "D": ("n", "44155.5")},
+        4: {"A": ("n", "2"), "B": ("n", "118"), "C": ("inlineStr", "гурт"), "D": ("s", "27.11.2020 12:52")},
+    }
+    notes = {1: {"A": ("s", "not ticket data")}}
+    second = {
+        1: {"A": ("s", " Start_Time "), "B": ("s", "ID_REQUEST")},
+        2: {"A": ("n", "0.25"), "B": ("n", "3")},
+    }
+    write_xlsx(os.path.join(folder, "вивантаження_1.xlsx"), [("Аркуш1", first), ("notes", notes)])
+    write_xlsx(os.path.join(folder, "desk_export_2.xlsx"), [("Sheet1", second)], date1904=True)
+
+    cells = read_workbook_cells(spark, folder)
+    got = {(r["file_name"], r["sheet_index"], r["row_num"], r["col_ref"]): (r["cell_type"], r["value"], r["date1904"]) for r in cells.collect()}
+    assert got[("вивантаження_1.xlsx", 0, 4, "C")] == ("inlineStr", "гурт", False)
+    assert got[("вивантаження_1.xlsx", 0, 2, "C")] == ("s", "retail", False)
+    assert got[("вивантаження_1.xlsx", 1, 1, "A")] == ("s", "not ticket data", False)
+    assert got[("desk_export_2.xlsx", 0, 2, "A")] == ("n", "0.25", True)
+    assert len(got) == 4 + 4 + 4 + 1 + 2 + 2
+
+    good, bad = workbook_rows(cells)
+    rows = {r["id_request"]: r for r in good.collect()}
+    assert bad.count() == 0
+    assert rows[1]["start_time"] == datetime(2020, 11, 20, 12, 0) and rows[1]["moderator"] == 117
+    assert rows[2]["team"] == "гурт" and rows[2]["start_time"] == datetime(2020, 11, 27, 12, 52)
+    assert rows[3]["start_time"] == datetime(1904, 1, 1, 6, 0)
