@@ -166,6 +166,10 @@ def team_daily_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sla.team_daily_sla(_tickets(spark, tables_dir))
 
 
+def weekly_sla_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sla.weekly_sla_trend(_tickets(spark, tables_dir))
+
+
 def hourly_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sla.hourly_breach_rates(_tickets(spark, tables_dir))
 

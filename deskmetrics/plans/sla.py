@@ -378,3 +378,49 @@ def moderator_daily_activity(tickets: DataFrame) -> DataFrame:
         "moderator", "date", micros_to_minutes(F.col("med")).alias("med_handling")
     )
     return counts.join(med, ["moderator", "date"], "left")
+
+
+def weekly_sla_trend(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Per (ISO week of pick-up, team), every team and the NULL team included:
+    pick-ups, distinct moderators who picked up, pick-ups per moderator, the
+    breach shares of both limits and the change in each share since the
+    team's previous week with pick-ups (NULL for its first).
+
+    Set beside the staffing count, the trend shows whether service levels
+    move with the number of people on the desk. The grouped aggregate combines
+    map-side, so a team holding most tickets is spread over all tasks; the
+    week-over-week step runs on the aggregated rows, a few per team and week.
+    """
+    rows = tickets.where(F.col("start_time").isNotNull()).select(
+        F.to_date(F.date_trunc("week", "start_time")).alias("week_start"),
+        "team",
+        "moderator",
+        wait_micros().alias("w"),
+        handling_micros().alias("h"),
+    )
+    weekly = rows.groupBy("week_start", "team").agg(
+        F.count("*").alias("started"),
+        F.count_distinct("moderator").alias("moderators"),
+        F.count_if(F.col("w") > _limit_micros(config.wait_limit_minutes)).alias("wait_breaches"),
+        F.count_if(F.col("h") > _limit_micros(config.handling_limit_minutes)).alias("handling_breaches"),
+    )
+    prev = Window.partitionBy("team").orderBy("week_start")
+    wait_pct = pct(F.col("wait_breaches"), F.col("started"))
+    handling_pct = pct(F.col("handling_breaches"), F.col("started"))
+    return (
+        weekly.select(
+            "week_start",
+            "team",
+            "started",
+            "moderators",
+            F.try_divide(F.col("started").cast("double"), F.col("moderators").cast("double")).alias(
+                "tickets_per_moderator"
+            ),
+            wait_pct.alias("wait_breach_pct"),
+            handling_pct.alias("handling_breach_pct"),
+        )
+        .withColumn("wait_breach_pct_change", F.col("wait_breach_pct") - F.lag("wait_breach_pct").over(prev))
+        .withColumn(
+            "handling_breach_pct_change", F.col("handling_breach_pct") - F.lag("handling_breach_pct").over(prev)
+        )
+    )

@@ -114,3 +114,28 @@ def test_empty_input_keeps_schemas(spark):
     assert sla.wait_time_sla(empty, labels).count() == 0
     assert len(sla.wait_time_sla(empty, labels).columns) == 16
     assert len(hourly.hourly_profile(empty).columns) == 19
+
+
+def test_weekly_sla_trend_counts_staff_and_week_over_week_change(spark):
+    monday = datetime(2020, 11, 9)
+    rows = [
+        # Week 1, retail: two moderators, one wait breach (50 > 45 minutes).
+        (1, 1, "retail", monday.replace(hour=9), monday.replace(hour=9, minute=50), monday.replace(hour=9, minute=52)),
+        (2, 2, "retail", monday.replace(hour=10), monday.replace(hour=10, minute=5), None),
+        (3, 2, "retail", monday.replace(hour=11), monday.replace(hour=11, minute=1), monday.replace(hour=11, minute=3)),
+        # Sunday closes week 1; a NULL moderator is not staff.
+        (4, None, "retail", DAY + timedelta(days=5), DAY + timedelta(days=5, minutes=1), DAY + timedelta(days=5, minutes=20)),
+        # Week 2, retail: no breaches.
+        (5, 1, "retail", monday + timedelta(days=7), monday + timedelta(days=7, minutes=3), monday + timedelta(days=7, minutes=4)),
+        # No pick-up: left out; NULL team is its own group.
+        (6, 1, "retail", monday, None, None),
+        (7, 3, None, monday, monday + timedelta(minutes=1), monday + timedelta(minutes=2)),
+    ]
+    got = {(r["week_start"].isoformat(), r["team"]): r for r in sla.weekly_sla_trend(tickets_from(spark, rows)).collect()}
+    assert set(got) == {("2020-11-09", "retail"), ("2020-11-16", "retail"), ("2020-11-09", None)}
+    w1, w2 = got[("2020-11-09", "retail")], got[("2020-11-16", "retail")]
+    assert (w1["started"], w1["moderators"], w1["tickets_per_moderator"]) == (4, 2, 2.0)
+    assert w1["wait_breach_pct"] == 25.0 and w1["handling_breach_pct"] == 25.0
+    assert w1["wait_breach_pct_change"] is None
+    assert w2["wait_breach_pct_change"] == -25.0 and w2["handling_breach_pct_change"] == -25.0
+    assert got[("2020-11-09", None)]["moderators"] == 1
