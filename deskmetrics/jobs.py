@@ -210,6 +210,10 @@ def moderator_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecard.moderator_workload(t, shifts.shift_throughput(t, shifts.shift_assignment(t)))
 
 
+def moderator_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.moderator_utilisation(_tickets(spark, tables_dir))
+
+
 def moderator_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecard.moderator_tenure(_tickets(spark, tables_dir))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
-from deskmetrics.functions import date_of, hour_of, round_half_up
+from deskmetrics.functions import date_of, hour_of, micros_between, micros_to_minutes, round_half_up
 
 
 
@@ -322,3 +322,49 @@ def weekly_shift_assignment(tickets: DataFrame, config: DeskConfig = DEFAULT) ->
         .join(labels, ["week_start", "moderator"], "left")
         .select("week_start", "moderator", F.coalesce("label", F.lit(config.no_shift_label)).alias("shift"))
     )
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def moderator_utilisation(tickets: DataFrame) -> DataFrame:
+    """Per (moderator, clock hour) in which the moderator handled anything:
+    the handled minutes that fall inside that hour, the tickets that overlap
+    it and ``utilisation`` = handled minutes / 60. Overlapping tickets add up,
+    so a moderator working two tickets at once can exceed 1.
+
+    Only rows with a moderator, a start and a finish after the start count.
+    Each ticket is split over the clock hours its handling spans (in exact
+    microseconds from the epoch, so hour edges do not depend on the session
+    time zone); the per-hour sums then combine map-side, so a moderator with
+    a third of all tickets is spread over all tasks.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    hour = F.lit(MICROS_PER_HOUR)
+    handled = tickets.where(
+        F.col("moderator").isNotNull() & (F.col("finish_time") > F.col("start_time"))
+    ).select(
+        "moderator",
+        micros_between(epoch, "start_time").alias("s"),
+        micros_between(epoch, "finish_time").alias("f"),
+    )
+    first_hour = F.col("s") - F.pmod("s", hour)
+    last_hour = (F.col("f") - 1) - F.pmod(F.col("f") - 1, hour)
+    pieces = handled.select(
+        "moderator", "s", "f", F.explode(F.sequence(first_hour, last_hour, hour)).alias("h")
+    ).select(
+        "moderator",
+        "h",
+        (F.least(F.col("f"), F.col("h") + hour) - F.greatest(F.col("s"), F.col("h"))).alias("us"),
+    )
+    return (
+        pieces.groupBy("moderator", "h")
+        .agg(F.sum("us").alias("us"), F.count("*").alias("tickets"))
+        .select(
+            "moderator",
+            F.timestamp_add("MICROSECOND", F.col("h"), epoch).alias("hour_start"),
+            "tickets",
+            micros_to_minutes("us").alias("handled_minutes"),
+            (F.col("us") / hour.cast("double")).alias("utilisation"),
+        )
+    )

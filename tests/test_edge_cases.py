@@ -139,3 +139,22 @@ def test_weekly_sla_trend_counts_staff_and_week_over_week_change(spark):
     assert w1["wait_breach_pct_change"] is None
     assert w2["wait_breach_pct_change"] == -25.0 and w2["handling_breach_pct_change"] == -25.0
     assert got[("2020-11-09", None)]["moderators"] == 1
+
+
+def test_utilisation_splits_handling_over_clock_hours(spark):
+    at = DAY.replace(hour=9)
+    rows = [
+        # 09:30 -> 11:15 spans three clock hours: 30, 60 and 15 minutes.
+        (1, 1, "retail", at, at + timedelta(minutes=30), at + timedelta(hours=2, minutes=15)),
+        # 09:40 -> 10:00 ends on the hour edge, so it adds nothing to 10:00.
+        (2, 1, "retail", at, at + timedelta(minutes=40), at + timedelta(hours=1)),
+        # A finish before the start, a NULL finish and the NULL moderator do not count.
+        (3, 1, "retail", at, at + timedelta(minutes=10), at + timedelta(minutes=5)),
+        (4, 1, "retail", at, at + timedelta(minutes=10), None),
+        (5, None, "retail", at, at, at + timedelta(minutes=30)),
+    ]
+    got = {
+        r["hour_start"].hour: (r["tickets"], r["handled_minutes"], r["utilisation"])
+        for r in shifts.moderator_utilisation(tickets_from(spark, rows)).collect()
+    }
+    assert got == {9: (2, 50.0, 50 / 60), 10: (1, 60.0, 1.0), 11: (1, 15.0, 0.25)}
