@@ -267,6 +267,10 @@ def reopened_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.reopened_requests(_tickets(spark, tables_dir))
 
 
+def reopen_rate_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.reopen_rate_by_team(_tickets(spark, tables_dir))
+
+
 def multi_team_moderators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.multi_team_moderators(_tickets(spark, tables_dir))
 

@@ -145,3 +145,27 @@ def multi_team_moderators(tickets: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("team")).alias("teams"), F.count("*").alias("rows"))
         .where(F.size("teams") >= 2)
     )
+
+
+def reopen_rate_by_team(tickets: DataFrame) -> DataFrame:
+    """Per (ISO week of arrival, team), NULL week and team kept as groups:
+    the distinct request ids seen there, how many of them come back anywhere
+    with a different record (two or more distinct records in all), and that
+    share in percent.
+
+    An id seen in several weeks or teams counts in each. Records are first
+    made distinct, then the per-id record count and the (week, team, id)
+    pairs are both grouped with map-side combining and joined on the id, so
+    an id repeated many times is reduced before it is shuffled.
+    """
+    rows = distinct_rows(tickets).where(F.col("id_request").isNotNull())
+    per_id = rows.groupBy("id_request").agg((F.count("*") >= 2).alias("reopened"))
+    seen = rows.select(
+        F.to_date(F.date_trunc("week", "request_time")).alias("week_start"), "team", "id_request"
+    ).distinct()
+    return (
+        seen.join(per_id, "id_request")
+        .groupBy("week_start", "team")
+        .agg(F.count("*").alias("requests"), F.count_if("reopened").alias("reopened_requests"))
+        .withColumn("reopen_pct", F.col("reopened_requests").cast("double") * 100.0 / F.col("requests").cast("double"))
+    )

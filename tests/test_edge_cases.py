@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics.functions import ceil_to_multiple
-from deskmetrics.plans import hourly, shifts, sla, volume
+from deskmetrics.plans import audits, hourly, shifts, sla, volume
 from deskmetrics.sources.tables import TICKET_SCHEMA
 
 DAY = datetime(2020, 11, 10)
@@ -158,3 +158,24 @@ def test_utilisation_splits_handling_over_clock_hours(spark):
         for r in shifts.moderator_utilisation(tickets_from(spark, rows)).collect()
     }
     assert got == {9: (2, 50.0, 50 / 60), 10: (1, 60.0, 1.0), 11: (1, 15.0, 0.25)}
+
+
+def test_reopen_rate_counts_ids_with_a_different_record(spark):
+    week1, week2 = DAY, DAY + timedelta(days=7)
+    one = (1, 1, "retail", week1, week1, week1)
+    rows = [
+        one, one,  # the same record twice is a copy, not a reopened request
+        (2, 1, "retail", week1, week1, week1),
+        (2, 2, "retail", week2, week2, week2),  # id 2 comes back a week later
+        (3, 1, "wholesale", week1, week1, None),
+        (None, 1, "retail", week1, week1, week1),
+    ]
+    got = {
+        (r["week_start"].isoformat(), r["team"]): (r["requests"], r["reopened_requests"], r["reopen_pct"])
+        for r in audits.reopen_rate_by_team(tickets_from(spark, rows)).collect()
+    }
+    assert got == {
+        ("2020-11-09", "retail"): (2, 1, 50.0),
+        ("2020-11-16", "retail"): (1, 1, 100.0),
+        ("2020-11-09", "wholesale"): (1, 0, 0.0),
+    }
