@@ -31,6 +31,7 @@ REPORTS = [
     "daily_volume", "hourly_profile", "shift_load_forecast", "wait_time_sla", "handling_time_sla",
     "moderator_workload", "moderator_scorecard", "representative_scorecard", "team_daily_sla",
     "moderator_daily_activity", "queue_backlog_by_hour", "ticket_quality_audit",
+    "weekly_sla_trend", "moderator_utilisation", "reopen_rate_by_team",
 ]
 
 
