@@ -14,8 +14,12 @@ does not scale. Here the ranks are located with radix histograms instead:
    repeat with finer buckets (``value >> 16``), then with the exact values.
 
 Every window therefore sorts at most 2**16 rows, whatever the group size, and
-each pass reads the input once. Values are whole numbers (microseconds here);
-the quantile interpolates linearly at zero-based rank ``p * (n - 1)``.
+each pass reads the input once. When the values span less than 2**40 (about
+12.7 days of microseconds) two passes suffice (``>> 20``, then exact), each
+window sorting at most 2**20 rows; the span is measured first with one
+min/max aggregate, which costs one read but saves a pass and its shuffles.
+Values are whole numbers (microseconds here); the quantile interpolates
+linearly at zero-based rank ``p * (n - 1)``.
 """
 
 from __future__ import annotations
@@ -28,6 +32,17 @@ from pyspark.sql import functions as F
 from deskmetrics.operators.joins import join_null_safe
 
 DEFAULT_SHIFTS: tuple[int, ...] = (32, 16, 0)
+NARROW_SHIFTS: tuple[int, ...] = (20, 0)
+
+
+def radix_shifts(values: DataFrame, value: str = "_v") -> tuple[int, ...]:
+    """Two passes when the non-NULL ``value``s span fewer than 2**20 buckets
+    of 2**20, else the three default passes. Reads the values once, into one
+    row at the driver."""
+    lo, hi = values.agg(F.min(value), F.max(value)).first()
+    if lo is None or (hi >> 20) - (lo >> 20) < 2**20:
+        return NARROW_SHIFTS
+    return DEFAULT_SHIFTS
 
 
 def _target_ranks(n: Column, probs: Sequence[float]) -> Column:
@@ -44,21 +59,24 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Mapping[str, float],
-    shifts: Sequence[int] = DEFAULT_SHIFTS,
+    shifts: Sequence[int] | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and one column per entry
     of ``probs`` holding the interpolated quantile, as a double.
 
     Groups without any non-NULL value are absent. Keys may be NULL; NULL keys
-    form groups of their own.
+    form groups of their own. Without ``shifts`` the passes follow the
+    measured value span (see ``radix_shifts``).
     """
     keys = list(keys)
-    if not shifts or shifts[-1] != 0:
-        raise ValueError("the last radix shift must be 0 (exact values)")
     prob_values = list(probs.values())
     rows = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(
         F.col("_v").isNotNull()
     )
+    if shifts is None:
+        shifts = radix_shifts(rows)
+    if not shifts or shifts[-1] != 0:
+        raise ValueError("the last radix shift must be 0 (exact values)")
 
     # Level 1: coarse histogram; the group size comes out of the same pass.
     first = shifts[0]

@@ -52,3 +52,24 @@ def test_discrete_and_continuous_quartile(spark):
     assert exact_quantiles(df, ["g"], "v", {"q3": 0.75}).first()["q3"] == 3.25
     disc = df.selectExpr("percentile_disc(0.75) WITHIN GROUP (ORDER BY v) AS d").first()["d"]
     assert disc == 3
+
+
+def test_passes_follow_the_value_span(spark):
+    from deskmetrics.operators.quantiles import DEFAULT_SHIFTS, NARROW_SHIFTS, radix_shifts
+
+    narrow = spark.createDataFrame([(-(2**39),), (2**39 - 1,), (None,)], "_v bigint")
+    wide = spark.createDataFrame([(0,), (2**40,)], "_v bigint")
+    empty = spark.createDataFrame([], "_v bigint")
+    assert radix_shifts(narrow) == NARROW_SHIFTS
+    assert radix_shifts(wide) == DEFAULT_SHIFTS
+    assert radix_shifts(empty) == NARROW_SHIFTS
+
+
+def test_wide_values_take_three_passes_and_stay_exact(spark):
+    rows = [("g", v) for v in (-(2**50), 3, 2**45, 2**45 + 1, 7 * 2**44)] + [("h", 5)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS).collect()}
+    values = [v for g, v in rows if g == "g"]
+    for name, p in PROBS.items():
+        assert got["g"][name] == pytest.approx(brute(values, p), rel=1e-12), name
+    assert got["h"]["med"] == 5.0
