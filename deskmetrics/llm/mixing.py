@@ -31,15 +31,17 @@ CLOSE_ENOUGH = 0.001
 def train_domains(labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> Classifier:
     """A classifier from ``text`` to the domain named in ``domain``.
 
-    It is fitted on at most about ``rows`` labelled rows, chosen by a hash of
-    the text; rows with a NULL or unlisted domain are left out.
+    It is fitted on about ``rows`` labelled rows, chosen by a hash of the whole
+    row, so one much-copied text does not crowd out the others; rows with a NULL
+    or unlisted domain are left out.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     known = labelled.filter(F.col("domain").isin(domains)).select(
-        F.coalesce("text", F.lit("")).alias("text"), number.alias("label")
+        F.coalesce("text", F.lit("")).alias("text"),
+        number.alias("label"),
+        F.pmod(F.xxhash64(*map(F.col, labelled.columns)), F.lit(1 << 30)).alias("draw"),
     )
-    share = min(1.0, rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = known.filter(F.col("draw") < min(1.0, rows / max(1, known.count())) * (1 << 30))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,11 +53,14 @@ def train_domains(labelled: DataFrame, domains: list[str], rows: int = LABELLED_
 
 
 def _shares(model: Classifier, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text, and its share in each domain."""
+    """Words of each text, and its share in each domain, in whole percent.
+
+    Rounding lets the search for rates work on groups of like documents.
+    """
     rows = list(trigram_shares(column))
     counts = [part.count_words() for part in slices(column, lower=False)]
     shares = model.probabilities(np.stack(rows)) if rows else np.zeros((0, len(model.biases)))
-    return np.concatenate([np.zeros(0, np.int64), *counts]), shares
+    return np.concatenate([np.zeros(0, np.int64), *counts]), shares.round(2)
 
 
 @dataclass
@@ -106,8 +111,10 @@ def find_mix(scored: DataFrame, weights: list[float], least: float = 0.0, most:
 
     The whole mix is as large as the input, or, where ``least`` forbids that,
     as large as it must be. Targets out of reach are met as nearly as the
-    bounds allow.
+    bounds allow. Documents with equal shares are added up first; every step
+    then reads those sums only.
     """
+    scored = stored(scored.groupBy("shares").agg(F.sum("n_tokens").alias("n_tokens")), "share-groups")
     mix = Mix(least, most)
     start = _totals(scored, mix, len(weights))
     if not start.sum():

@@ -43,15 +43,14 @@ class Classifier:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
-def fit(rows: DataFrame, classes: int, strength: float = 1e-4) -> Classifier:
-    """Fit on rows of ``features`` (array) and ``label`` (0 to ``classes`` - 1).
+def fit(rows: DataFrame, classes: int, size: int = TEXT_FEATURES, strength: float = 1e-4) -> Classifier:
+    """Fit on rows of ``features`` (an array of ``size``) and ``label`` (0 to ``classes`` - 1).
 
     A class without rows gets almost no probability; without any rows all
     classes are equally likely.
     """
     rows = rows.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
     seen = sorted(r["label"] for r in rows.select("label").distinct().collect())
-    size = len(rows.first()["features"]) if seen else 1
     weights, biases = np.zeros((classes, size)), np.full(classes, -20.0 if seen else 0.0)
     if len(seen) == 1:
         biases[int(seen[0])] = 0.0
