@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm import mixing, near_duplicates, packing, quality_rules, secrets, token_counts
+from deskmetrics.llm import class_model, mixing, near_duplicates, packing, quality_rules, secrets, token_counts
 from deskmetrics.llm.tables import read_table
 from deskmetrics.session import fresh_dir
 
@@ -72,6 +72,15 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a class bigram model.
+
+    A tenth of the documents, by a checksum of their ids, is held out from training.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    return class_model.score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
