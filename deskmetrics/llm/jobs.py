@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm import class_model, mixing, near_duplicates, packing, quality_rules, secrets, token_counts
+from deskmetrics.llm import (
+    binary_output,
+    class_model,
+    co_training,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    secrets,
+    token_counts,
+    vector_search,
+)
 from deskmetrics.llm.tables import read_table
 from deskmetrics.session import fresh_dir
 
@@ -72,6 +83,25 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is good: well written and not toxic, as reviewers would judge."""
+    labels = read_table(spark, tables_dir, "labels")
+    labels = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return co_training.classify(read_table(spark, tables_dir, "documents"), labels)
+
+
+def token_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as packed token-id matrices; where each piece lies in the files."""
+    path = fresh_dir(spark, "token-matrices")
+    binary_output.write_packed(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), path)
+    return binary_output.read_segments(spark, path)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one among all others."""
+    return vector_search.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a class bigram model.
 

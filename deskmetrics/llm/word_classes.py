@@ -19,7 +19,8 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.nd
     """
     pairs = pairs.astype(float)
     words = len(pairs) - 1
-    own = np.append(np.arange(words) % classes, classes)
+    # An even start would look balanced from every word and keep them all in place.
+    own = np.append(np.random.default_rng(1).integers(0, classes, words), classes)
     table = np.zeros((classes + 1, classes + 1))
     np.add.at(table, (own[:, None], own[None]), pairs)
 
