@@ -14,13 +14,13 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.nd
 
     ``pairs[v, w]`` counts ``w`` right after ``v``. The last row and column stand
     for all words that are not clustered; they keep a class of their own, with
-    number ``classes``. Each word in turn moves to the class that makes the class
-    bigrams of the text most likely, until no word moves.
+    number ``classes``, from which the others start too. Each word in turn, the most
+    frequent first, moves to the class that makes the class bigrams of the text
+    most likely, until no word moves.
     """
     pairs = pairs.astype(float)
     words = len(pairs) - 1
-    # An even start would look balanced from every word and keep them all in place.
-    own = np.append(np.random.default_rng(1).integers(0, classes, words), classes)
+    own = np.full(words + 1, classes)
     table = np.zeros((classes + 1, classes + 1))
     np.add.at(table, (own[:, None], own[None]), pairs)
 
@@ -31,7 +31,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.nd
 
     for _ in range(rounds):
         moved = False
-        for w in range(words):
+        for w in np.argsort(-pairs[:, :-1].sum(axis=0), kind="stable"):
             old, itself = own[w], pairs[w, w]
             after = np.bincount(own, pairs[w], classes + 1)
             before = np.bincount(own, pairs[:, w], classes + 1)
@@ -48,7 +48,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.nd
             for totals, more in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
                 gain -= _entropy_terms(totals + more.sum() + itself) - _entropy_terms(totals)
             best = int(np.argmax(gain[:classes]))
-            if gain[best] <= gain[old] + 1e-6:
+            if old < classes and gain[best] <= gain[old] + 1e-6:
                 best = old
             moved |= best != old
             own[w] = best
