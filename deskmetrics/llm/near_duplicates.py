@@ -8,9 +8,9 @@ agreement, decides which candidates are worth reading in full, and only the
 full sets decide what is linked.
 
 Documents with equal sets are one class from the start, so a text copied a
-million times is compared once. Within a band each class is compared with one
-centre, not with every other class; classes that the centre does not explain
-are then searched against the rest of their band in blocks.
+million times is compared once. Each class is compared with the centre of one of
+its bands first, then with those of the bands that this leaves apart; classes that
+no centre explains are searched against the rest of their band in blocks.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ MANTISSA_BITS = 10
 # Five standard errors below 75 %: a candidate under it is not read in full.
 WORTH_READING = 0.55
 BLOCK = 256
+BLOCK_SHINGLES = 1 << 18
+WANTED_BITS = 1 << 23  # of the map that tells tasks which texts to read in full
 _BUCKET_SHIFT = np.uint64(64 - 7)
 # For each bucket, the order in which an empty one looks for a filled one.
 _BORROW = np.argsort(mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
@@ -95,10 +97,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "registers"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["id", "shingles"])
+def _band_keys(rows: np.ndarray) -> np.ndarray:
+    return mix(rows + np.arange(rows.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         rows = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64)
         rows = rows.reshape(len(ids), -1)  # one band is four registers, that is one 64-bit value
-        keys = mix(rows + np.arange(rows.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        keys = _band_keys(rows)
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, rows.shape[1]))], ["band", "id"]
         )
@@ -125,40 +125,75 @@ def _estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     )
 
 
+def similar_sets(a: bytes, b: bytes) -> bool:
+    p, q = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    shared = len(np.intersect1d(p, q, assume_unique=True))
+    return 100 * shared >= SIMILAR_PERCENT * (len(p) + len(q) - shared)
+
+
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    def one(x: bytes, y: bytes) -> bool:
-        p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        shared = len(np.intersect1d(p, q, assume_unique=True))
-        return 100 * shared >= SIMILAR_PERCENT * (len(p) + len(q) - shared)
-
-    return pd.Series(list(map(one, a, b)), dtype=bool)
+    return pd.Series(list(map(similar_sets, a, b)), dtype=bool)
 
 
 def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare two blocks of a band; keep who may be similar and is not yet joined."""
+    """Compare two blocks of a band in full; give links between different components.
+
+    A pair that shares several bands is compared in the first of them.
+    """
 
     def side(members) -> tuple[np.ndarray, ...]:
         signed = np.frombuffer(b"".join(m["registers"] for m in members), np.uint16).reshape(-1, BUCKETS)
         return signed, *(np.array([m[k] for m in members], np.int64) for k in ("id", "component", "n_shingles"))
 
     for batch in batches:
-        found = [np.empty((0, 2), np.int64)]
-        for left, right in zip(batch["few"], batch["block"]):
+        found = []
+        for band, left, right in zip(batch["band"], batch["few"], batch["block"]):
             (r_a, id_a, own_a, n_a), (r_b, id_b, own_b, n_b) = side(left), side(right)
-            near = estimated_similarity(r_a[:, None], r_b[None], n_a[:, None], n_b[None])
-            i, k = np.nonzero((near >= WORTH_READING) & (own_a[:, None] != own_b[None]))
-            found.append(np.stack([id_a[i], id_b[k]], axis=1))
-        yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            near = estimated_similarity(r_a[:, None], r_b[None], n_a[:, None], n_b[None]) >= WORTH_READING
+            bands_a, bands_b = r_a.view(np.uint64), r_b.view(np.uint64)
+            this = int(np.flatnonzero(_band_keys(bands_a[:1])[0].view(np.int64) == band)[0])
+            first = (bands_a[:, None] == bands_b[None]).argmax(axis=2) == this
+            joined = set()
+            for i, k in zip(*np.nonzero(near & first & (own_a[:, None] != own_b[None]))):
+                ends = own_a[i], own_b[k]
+                if ends not in joined and similar_sets(left[i]["shingles"], right[k]["shingles"]):
+                    joined.add(ends)
+                    found.append((id_a[i], id_b[k]))
+        yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of at least the documents with the ``doc_id`` of ``ids``.
+
+    Texts stay where they are read: tasks get a bit map of the wanted ids' hashes.
+    Its size is fixed; the fuller it is, the more sets are made in vain.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS))
+    bits = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32).alias("at")).agg(F.bit_or(F.expr("1L << int(slot % 32)")).alias("bits"))
+    rows, words = bits.toPandas(), np.zeros(WANTED_BITS // 32, np.int64)
+    words[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array((shared.value[at // 32] >> (at % 32)) & 1 == 1))
+            found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["id", "shingles"])
+
+    return stored(texts(docs, slot.alias("slot")).mapInArrow(sets, "id long, shingles binary"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of ids whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts(docs).join(wanted, "doc_id").mapInArrow(_sets, "id long, shingles binary"), "shingles")
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    if pairs.isEmpty():
+        return pairs
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b").filter(_similar("set_a", "set_b")).select("a", "b")
+    return stored(pairs.join(left, "a").join(right, "b").filter(_similar("set_a", "set_b")).select("a", "b"), "links")
 
 
 def _with_registers(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -169,12 +204,13 @@ def _with_registers(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, name: str) -> DataFrame:
-    """The members of each band in rows of about BLOCK, however many there are."""
-    parts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    """The members of each band in rows of about BLOCK, or fewer large ones, however many there are."""
+    size = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    parts = members.groupBy("band").agg(F.ceil(size).alias("parts"))
     return (
         members.join(parts, "band")
         .groupBy("band", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "registers")).alias(name))
+        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "registers", "shingles")).alias(name))
         .drop("part")
     )
 
@@ -184,26 +220,35 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     bands = classes.select("id", "registers").mapInArrow(_bands, "band long, id long")
     centres = bands.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
     members = stored(bands.join(centres, "band").select("band", "id", "centre"), "bands")
-    pairs = members.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    near = _with_registers(pairs, classes).filter(_estimate("r_a", "r_b", "n_a", "n_b") >= WORTH_READING)
-    links = stored(_confirmed(stored(near.select("a", "b"), "pairs"), docs), "links")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return _with_registers(pairs, classes).filter(_estimate("r_a", "r_b", "n_a", "n_b") >= WORTH_READING)
+
+    def placed_by(links: DataFrame) -> DataFrame:
+        """The members with the component of each and of its centre."""
+        joined = connected_components(links)
+        at_centre = joined.select(F.col("id").alias("centre"), F.col("component").alias("main"))
+        placed = members.join(joined, "id", "left").join(at_centre, "centre", "left")
+        component, main = F.coalesce("component", "id"), F.coalesce("main", "centre")
+        return placed.select("band", "id", "centre", component.alias("component"), main.alias("main"))
+
+    first = members.filter("id != centre").groupBy(F.col("id").alias("a")).agg(F.min("centre").alias("b"))
+    links = _confirmed(near(first), docs)
+    others = placed_by(links).filter("component != main").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    links = links.union(_confirmed(near(others.join(first, ["a", "b"], "left_anti")), docs))
 
     # A band is done once all its classes are joined. Elsewhere, those apart from
     # the centre are compared with the whole band, block by block.
-    joined = connected_components(links)
-    at_centre = joined.select(F.col("id").alias("centre"), F.col("component").alias("main"))
-    placed = (
-        members.join(joined, "id", "left")
-        .join(at_centre, "centre", "left")
-        .select("band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("main", "centre").alias("main"))
-    )
+    placed = placed_by(links).drop("centre")
     apart = placed.filter("component != main")
+    searched = stored(placed.join(apart.select("band").distinct(), "band", "left_semi"), "searched")
+    if searched.isEmpty():
+        return links
     signed = classes.select("id", "registers", "n_shingles")
-    few = _in_blocks(apart.join(signed, "id"), "few")
-    block = _in_blocks(placed.join(apart.select("band").distinct(), "band", "left_semi").join(signed, "id"), "block")
-    more = few.join(block, "band").select("few", "block").mapInPandas(_search_blocks, "a long, b long")
-    more = more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return links.union(_confirmed(stored(more, "pairs"), docs))
+    signed = signed.join(_full_sets(searched.select(F.col("id").alias("doc_id")), docs), "id")
+    few = _in_blocks(searched.filter("component != main").join(signed, "id"), "few")
+    block = _in_blocks(searched.join(signed, "id"), "block")
+    return links.union(stored(few.join(block, "band").mapInPandas(_search_blocks, "a long, b long"), "links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
