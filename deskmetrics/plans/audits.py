@@ -94,16 +94,18 @@ def ticket_quality_audit(tickets: DataFrame, config: DeskConfig = DEFAULT) -> Da
 
 
 def flagged_tickets(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
-    """Distinct records showing any issue, with their copy count and the
-    names of their issues: the quarantine table of the audit."""
+    """Every row showing any issue, with how many copies of it there are and the
+    names of its issues: the quarantine table of the audit."""
     rows = distinct_rows(tickets)
     per_id = rows.where(F.col("id_request").isNotNull()).groupBy("id_request").agg(F.sum("copies").alias("id_rows"))
     joined = rows.join(per_id, "id_request", "left")
     named = [F.when(F.col("copies") > 1, F.lit("exact_copy")), F.when(F.col("id_rows") >= 2, F.lit("repeated_id"))]
     named += [F.when(cond, F.lit(name)) for name, cond in _row_issues(config).items()]
-    return joined.select(
+    flagged = joined.select(
         *EXPORT_COLUMNS, "copies", F.filter(F.array(*named), lambda x: x.isNotNull()).alias("issues")
     ).where(F.size("issues") > 0)
+    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return flagged.withColumn("_copy", each).drop("_copy")
 
 
 def merge_repeated_requests(tickets: DataFrame) -> DataFrame:

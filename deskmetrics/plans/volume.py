@@ -198,7 +198,8 @@ def queue_backlog_by_hour(
     deltas and the grid hold at most hours x teams rows.
     """
     n = int((last_instant - first_instant).total_seconds() // 3600) + 1
-    origin = F.lit(first_instant).cast("timestamp_ntz")
+    # As text: a datetime literal would be read in the machine's time zone.
+    origin = F.lit(str(first_instant)).cast("timestamp_ntz")
 
     def first_grid_index_at_or_after(ts: str):
         return F.ceil(F.timestamp_diff("MICROSECOND", origin, F.col(ts)) / F.lit(HOUR_MICROS))

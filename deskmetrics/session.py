@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
         _CHECKPOINT_KEY, None
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="deskmetrics-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -40,7 +40,9 @@ def _whole_number(cell_type: Column, value: Column) -> Column:
     holding only digits (surrounding spaces allowed)."""
     num = F.expr("try_cast(value AS DOUBLE)")
     digits = F.trim(value)
-    from_number = F.when((num == F.floor(num)) & (F.abs(num) < F.lit(2.0**53)), num.cast("bigint"))
+    # Long ids would lose digits as DOUBLE, which only forms such as 1.2E5 need.
+    whole = F.when((num == F.floor(num)) & (F.abs(num) < F.lit(2.0**63)), num.cast("bigint"))
+    from_number = F.coalesce(F.expr("try_cast(trim(value) AS BIGINT)"), whole)
     from_text = F.when(digits.rlike(r"^[0-9]+$"), F.expr("try_cast(trim(value) AS BIGINT)"))
     return F.when(cell_type == "n", from_number).when(_is_text(cell_type), from_text)
 

@@ -34,7 +34,9 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     with_batch = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
     try:
         return spark.read.schema(with_batch).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], with_batch)
 
 

@@ -163,7 +163,8 @@ def run_moderator_hourly_load(
     return latest_per_key(read_batches(spark, p["changes"], LOAD_CHANGES), ["moderator", "window_start"])
 
 
-ARRIVAL_CHANGES = _struct(("team", StringType()), ("window_start", TimestampNTZType()), ("arrivals", LongType()))
+ARRIVALS = (("team", StringType()), ("window_start", TimestampNTZType()), ("arrivals", LongType()))
+ARRIVAL_CHANGES = _struct(*ARRIVALS, ("last_loaded", TimestampNTZType()))
 
 
 def _arrival_rows(tickets: DataFrame, close_after_hours: int, config: DeskConfig) -> DataFrame:
@@ -185,24 +186,29 @@ def run_hourly_arrivals(
     """Arrivals per clock hour and team. An hour closes ``close_after_hours``
     after it ends; a record loaded after its hour closed is not counted and is
     written to ``<out>/late`` instead. Lateness is decided from the record's
-    own timestamps, so counts do not depend on how records are batched."""
+    own timestamps, so counts do not depend on how records are batched. Once an
+    hour has closed, its final count is written to ``<out>/closed``, once."""
     p = _paths(out_root)
     rows = _arrival_rows(ticket_stream(spark, source, max_files_per_trigger), close_after_hours, config)
     late = rows.where("_late").drop("_late", "window_start")
     run_available(late, lambda b, i: write_batch(b, p["late"], i), p["_checkpoint_late"])
-    counts = rows.where(~F.col("_late")).groupBy("team", "window_start").agg(F.count("*").alias("arrivals"))
+    counts = rows.where(~F.col("_late")).groupBy("team", "window_start").agg(
+        F.count("*").alias("arrivals"), F.max("loaded_at").alias("last_loaded")
+    )
     run_available(counts, lambda b, i: write_batch(b, p["changes"], i), p["_checkpoint"], output_mode="update")
-    return latest_per_key(read_batches(spark, p["changes"], ARRIVAL_CHANGES), ["team", "window_start"])
+    arrivals = latest_per_key(read_batches(spark, p["changes"], ARRIVAL_CHANGES), ["team", "window_start"])
+    emitted = read_batches(spark, os.path.join(out_root, "closed"), _struct(*ARRIVALS))
+    closed = closed_hours(arrivals, close_after_hours).join(emitted, ["team", "window_start"], "left_anti")
+    write_batch(closed, os.path.join(out_root, "closed"), (emitted.agg(F.max("batch_id")).first()[0] or 0) + 1)
+    return arrivals.drop("last_loaded")
 
 
-def closed_hours(arrivals: DataFrame, tickets_seen: DataFrame, close_after_hours: int = 72) -> DataFrame:
+def closed_hours(arrivals: DataFrame, close_after_hours: int = 72) -> DataFrame:
     """The arrival counts of hours that have closed, judged by the latest
-    ``loaded_at`` seen so far: these counts are final."""
-    seen = tickets_seen.agg(F.max("loaded_at")).first()[0]
+    ``last_loaded`` so far: these counts are final."""
+    now = arrivals.agg(F.max("last_loaded").alias("now"))
     closes_at = F.timestamp_add("HOUR", F.lit(close_after_hours + 1), F.col("window_start"))
-    if seen is None:
-        return arrivals.limit(0)
-    return arrivals.where(closes_at < F.lit(seen).cast("timestamp_ntz"))
+    return arrivals.join(F.broadcast(now), closes_at < F.col("now")).select("team", "window_start", "arrivals")
 
 
 # Alerts ---------------------------------------------------------------------------

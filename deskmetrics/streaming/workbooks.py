@@ -1,10 +1,11 @@
 """Incremental ingest of workbooks as their cells land in a folder.
 
-Each landed file holds the cells of one or more whole workbooks. A workbook
-whose ``file_name`` was ingested by an earlier batch is skipped, so a
-re-exported or re-delivered workbook never doubles its rows. The list of
-ingested workbooks is itself an idempotent per-batch table; when a batch is
-replayed after a failure it ignores its own earlier attempt.
+A workbook's cells may arrive in several files and at different times. Every
+batch keeps the cells that landed and reads the workbooks they belong to again
+from all their cells so far; those rows replace the workbook's earlier ones. A
+cell that was seen before is skipped, so a workbook delivered twice never doubles
+or changes its rows. When a batch is replayed after a failure it ignores its own
+earlier attempt.
 """
 
 from __future__ import annotations
@@ -44,21 +45,38 @@ def cell_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
+def latest_rows(spark: SparkSession, tickets_dir: str, files_dir: str) -> DataFrame:
+    """The rows of every workbook from the last batch that read it."""
+    last = read_batches(spark, files_dir, FILES_SCHEMA).groupBy(F.col("file_name").alias("source_file")).agg(
+        F.max("batch_id").alias("batch_id")
+    )
+    rows = read_batches(spark, tickets_dir, INGESTED_SCHEMA)
+    return rows.join(last, ["source_file", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_incremental_ingest(
     spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Ingest every newly landed workbook once: typed rows are appended to
-    ``<out>/tickets``, rejected rows to ``<out>/quarantine``, and the
-    workbook's name to ``<out>/files``. Returns all typed rows so far."""
-    tickets_dir, quarantine_dir, files_dir = (os.path.join(out_root, n) for n in ("tickets", "quarantine", "files"))
+    """Ingest newly landed workbooks: typed rows go to ``<out>/tickets``, rejected
+    rows to ``<out>/quarantine``, the workbooks' names to ``<out>/files`` and their
+    cells to ``<out>/cells``. Returns all typed rows so far."""
+    tickets_dir, quarantine_dir, files_dir, cells_dir = (
+        os.path.join(out_root, n) for n in ("tickets", "quarantine", "files", "cells")
+    )
+    address = ["file_name", "sheet_index", "row_num", "col_ref"]
+    content = [f.name for f in SHEET_CELL_SCHEMA.fields if f.name not in address]
 
     def on_batch(cells: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, files_dir, FILES_SCHEMA).where(F.col("batch_id") < batch_id).select("file_name")
-        fresh = cells.join(seen, "file_name", "left_anti")
-        good, bad = workbook_rows(fresh)
+        earlier = read_batches(spark, cells_dir, SHEET_CELL_SCHEMA).where(F.col("batch_id") < batch_id)
+        new = cells.dropDuplicates(address).join(earlier, address, "left_anti").select(cells.columns)
+        write_batch(new, cells_dir, batch_id)
+        stored = read_batches(spark, cells_dir, SHEET_CELL_SCHEMA).where(F.col("batch_id") <= batch_id)
+        fresh = stored.where(F.col("batch_id") == batch_id)
+        known = stored.join(fresh.select("file_name").distinct(), "file_name", "left_semi")
+        good, bad = workbook_rows(known.select(*address, *content))
         write_batch(good, tickets_dir, batch_id)
         write_batch(bad, quarantine_dir, batch_id)
         write_batch(fresh.select("file_name").distinct(), files_dir, batch_id)
 
     run_available(cell_stream(spark, source, max_files_per_trigger), on_batch, os.path.join(out_root, "_checkpoint"))
-    return read_batches(spark, tickets_dir, INGESTED_SCHEMA).drop("batch_id")
+    return latest_rows(spark, tickets_dir, files_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions import ceil_to_multiple
 from deskmetrics.plans import audits, hourly, shifts, sla, volume
-from deskmetrics.sources.tables import TICKET_SCHEMA
+from deskmetrics.sources.tables import SHEET_CELL_SCHEMA, TICKET_SCHEMA, read_tickets
+from deskmetrics.sources.workbook import workbook_rows
 
 DAY = datetime(2020, 11, 10)
 
@@ -179,3 +181,28 @@ def test_reopen_rate_counts_ids_with_a_different_record(spark):
         ("2020-11-16", "retail"): (1, 1, 100.0),
         ("2020-11-09", "wholesale"): (1, 0, 0.0),
     }
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Kyiv", "America/New_York"])
+def test_backlog_hours_do_not_depend_on_the_time_zone(spark, data_root, zone):
+    tickets = read_tickets(spark, os.path.join(data_root, "sf0.001"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        hours = volume.queue_backlog_by_hour(tickets).selectExpr("string(min(at))", "string(max(at))", "sum(waiting)").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    total = volume.queue_backlog_by_hour(tickets).selectExpr("sum(waiting)").first()[0]
+    assert tuple(hours) == ("2020-11-01 00:00:00", "2020-11-30 23:00:00", total)
+
+
+def test_long_ids_in_number_cells_keep_every_digit(spark):
+    cells = [("a", "s", 0, 1, "A", "s", "id_request", False), ("a", "s", 0, 2, "A", "n", "9007199254740993", False), ("a", "s", 0, 3, "A", "n", "1.2E5", False)]
+    good, _ = workbook_rows(spark.createDataFrame(cells, SHEET_CELL_SCHEMA))
+    assert {r["id_request"] for r in good.collect()} == {9007199254740993, 120000}
+
+
+def test_the_quarantine_holds_every_flagged_row(spark, data_root):
+    tickets = read_tickets(spark, os.path.join(data_root, "sf0.001"))
+    copies = audits.flagged_tickets(tickets).where("copies > 1")
+    assert copies.count() == copies.distinct().selectExpr("sum(copies)").first()[0] > 0

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from deskmetrics import jobs
 from deskmetrics.plans import reference_sql
 from deskmetrics.sources.tables import read_excluded_moderators
 from deskmetrics.streaming import tickets as streams
@@ -72,14 +73,15 @@ def test_stream_after_restart_equals_whole_table(spark, odd, name):
 def test_report_refresh_after_restart(spark, odd):
     excluded = read_excluded_moderators(spark, odd)
     got = run_twice(spark, odd, lambda s, src, out: streams.run_report_refresh(s, src, excluded, out, max_files_per_trigger=3))
-    expected = duck_result(duck_connection(odd), reference_sql("incremental_report_refresh"))
-    assert_same_rows(spark_result(got), expected)
+    assert_same_rows(spark_result(got), spark_result(jobs.report_bundle(spark, odd)))
 
 
 def test_late_rows_of_hourly_arrivals_are_written(spark, odd):
     root = tempfile.mkdtemp(prefix="deskmetrics-stream-")
     streams.run_hourly_arrivals(spark, os.path.join(odd, "tickets.parquet"), root)
     late = spark.read.parquet(os.path.join(root, "late"))
+    closed = spark.read.parquet(os.path.join(root, "closed"))
+    assert closed.count() == closed.select("team", "window_start").distinct().count() > 0
     t = spark.read.parquet(os.path.join(odd, "tickets.parquet"))
     expected = t.where(
         F.col("request_time").isNotNull()
@@ -107,3 +109,17 @@ def test_workbooks_are_ingested_once(spark, odd):
     got = workbooks.run_incremental_ingest(spark, landing, out, max_files_per_trigger=1)
     expected = duck_result(duck_connection(odd), reference_sql("workbook_ingest"))
     assert_same_rows(spark_result(got), expected)
+
+
+def test_a_workbook_in_two_parts_ends_complete(spark, odd):
+    root = tempfile.mkdtemp(prefix="deskmetrics-stream-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    cells = spark.read.parquet(os.path.join(odd, "sheet_cells.parquet"))
+    for part in (1, 0):  # the half with the headers arrives last
+        half = cells.where((F.col("row_num") % 2) == part) if part == 0 else cells.where((F.col("row_num") % 2 == 1) & (F.col("row_num") > 1))
+        if part == 0:
+            half = half.union(cells.where("row_num = 1"))
+        half.coalesce(1).write.mode("append").parquet(landing)
+        got = workbooks.run_incremental_ingest(spark, landing, out)
+    expected = duck_result(duck_connection(odd), reference_sql("workbook_ingest"))
+    assert_same_rows(spark_result(got), expected)
