@@ -2,148 +2,111 @@
 
 ``F.percentile`` keeps every distinct value of a group in one task's memory.
 A single moderator, channel or team can hold a third of all tickets, so that
-does not scale. Here the ranks are located with radix histograms instead:
-
-1. Count the values of each group per coarse bucket (``value >> 32``). The
-   count is a plain ``groupBy`` with map-side combining, so a hot group is
-   spread over all tasks. A running sum over the buckets of a group (a few
-   thousand rows at most for durations) tells which bucket holds each wanted
-   rank.
-2. Keep only the rows of those buckets (a join against a table of at most two
-   buckets per quantile and group, which adaptive execution broadcasts) and
-   repeat with finer buckets (``value >> 16``), then with the exact values.
-
-Every window therefore sorts at most 2**16 rows, whatever the group size, and
-each pass reads the input once. When the values span less than 2**40 (about
-12.7 days of microseconds) two passes suffice (``>> 20``, then exact), each
-window sorting at most 2**20 rows; the span is measured first with one
-min/max aggregate, which costs one read but saves a pass and its shuffles.
-Values are whole numbers (microseconds here); the quantile interpolates
-linearly at zero-based rank ``p * (n - 1)``.
+does not scale. Here only counts are sorted and joined, never the rows:
+
+1. Count the rows of each (group, value). The count combines map-side and is
+   spread by value as well as by group, so a hot group fills no single task.
+2. Add the counts up per bucket of ``2 ** bucket_bits`` values. A running sum
+   over a group's buckets tells which of them hold the wanted ranks.
+3. Join the counts to those buckets (two per quantile at most) and find the
+   values at the wanted ranks with a running sum inside each bucket.
+
+Several series over the same value, such as all waits and the waits in working
+hours, are counted side by side in the same pass. Values are whole numbers
+(microseconds here, so a default bucket spans about a second); a quantile
+interpolates linearly at zero-based rank ``p * (n - 1)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import join_null_safe
 
-DEFAULT_SHIFTS: tuple[int, ...] = (32, 16, 0)
-NARROW_SHIFTS: tuple[int, ...] = (20, 0)
+BUCKET_BITS = 20
 
 
-def radix_shifts(values: DataFrame, value: str = "_v") -> tuple[int, ...]:
-    """Two passes when the non-NULL ``value``s span fewer than 2**20 buckets
-    of 2**20, else the three default passes. Reads the values once, into one
-    row at the driver."""
-    lo, hi = values.agg(F.min(value), F.max(value)).first()
-    if lo is None or (hi >> 20) - (lo >> 20) < 2**20:
-        return NARROW_SHIFTS
-    return DEFAULT_SHIFTS
+def _position(n: Column, p: float) -> Column:
+    """Zero-based, possibly fractional rank of quantile ``p`` among ``n`` values."""
+    return (n - 1).cast("double") * F.lit(float(p))
 
 
-def _target_ranks(n: Column, probs: Sequence[float]) -> Column:
-    """Distinct zero-based ranks needed to interpolate every probability."""
-    ranks = []
-    for p in probs:
-        pos = (n - 1).cast("double") * F.lit(float(p))
-        ranks += [F.floor(pos).cast("bigint"), F.ceil(pos).cast("bigint")]
-    return F.array_distinct(F.array(*ranks))
-
-
-def exact_quantiles(
+def series_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    probs: Mapping[str, float],
-    shifts: Sequence[int] | None = None,
+    series: Mapping[str, tuple[Column | None, Mapping[str, float]]],
+    bucket_bits: int = BUCKET_BITS,
 ) -> DataFrame:
-    """Per group of ``keys``: ``n`` (non-NULL values) and one column per entry
-    of ``probs`` holding the interpolated quantile, as a double.
+    """Per group of ``keys``: for every series ``s``, given as an optional row
+    condition and its named probabilities, ``s_n`` (non-NULL values) and one
+    double ``s_<name>`` per probability, NULL when the series has no values.
 
-    Groups without any non-NULL value are absent. Keys may be NULL; NULL keys
-    form groups of their own. Without ``shifts`` the passes follow the
-    measured value span (see ``radix_shifts``).
+    Groups without any value in any series are absent. Keys may be NULL; NULL
+    keys form groups of their own.
     """
     keys = list(keys)
-    prob_values = list(probs.values())
-    rows = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    if shifts is None:
-        shifts = radix_shifts(rows)
-    if not shifts or shifts[-1] != 0:
-        raise ValueError("the last radix shift must be 0 (exact values)")
-
-    # Level 1: coarse histogram; the group size comes out of the same pass.
-    first = shifts[0]
-    hist = rows.groupBy(*keys, F.shiftright("_v", first).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    hist = (
-        hist.withColumn("_hi", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-    )
-    cands = (
-        hist.withColumn("_k", F.explode(_target_ranks(F.col("_n"), prob_values)))
-        .where((F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
-        .select(*keys, "_n", "_k", (F.col("_k") - F.col("_lo")).alias("_r"), F.col("_b").alias("_p"))
+    counts = (
+        df.withColumn("_v", F.col(value).cast("bigint"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(*[F.count_if(F.lit(True) if cond is None else cond).alias(f"{s}_c") for s, (cond, _) in series.items()])
+        .withColumn("_b", F.shiftright("_v", bucket_bits))
     )
 
-    prev_shift = first
-    for shift in shifts[1:]:
-        # One row per selected bucket, carrying the ranks wanted inside it.
-        # Joining the rows to it both filters them and hands the ranks on, so
-        # every level reads the previous level's result exactly once.
-        wanted = cands.groupBy(*keys, "_p").agg(
-            F.collect_list(F.struct("_n", "_k", "_r")).alias("_t")
-        )
-        sub = join_null_safe(
-            rows.withColumn("_p", F.shiftright("_v", prev_shift)), wanted, [*keys, "_p"]
-        )
-        # The rank list depends only on (keys, _p), so grouping by it too
-        # leaves the groups unchanged and keeps a hash aggregate (a first()
-        # over an array would force a sort-based one).
-        hist = sub.groupBy(*keys, "_p", "_t", F.shiftright("_v", shift).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c")
-        )
-        running = Window.partitionBy(*keys, "_p").orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        hist = hist.withColumn("_hi", F.sum("_c").over(running)).withColumn(
-            "_lo", F.col("_hi") - F.col("_c")
-        )
-        hits = F.filter(
-            "_t", lambda t: (t["_r"] >= F.col("_lo")) & (t["_r"] < F.col("_hi"))
-        )
-        cands = hist.select(*keys, "_b", "_lo", F.explode(hits).alias("_t")).select(
-            *keys,
-            F.col("_t._n").alias("_n"),
-            F.col("_t._k").alias("_k"),
-            (F.col("_t._r") - F.col("_lo")).alias("_r"),
-            F.col("_b").alias("_p"),
-        )
-        prev_shift = shift
-
-    # After the last level the bucket is the exact value at rank _k.
-    found = cands.groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        F.map_from_entries(F.collect_list(F.struct("_k", "_p"))).alias("_at"),
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = counts.groupBy(*keys, "_b").agg(*[F.sum(f"{s}_c").alias(f"{s}_c") for s in series]).select(
+        *keys,
+        "_b",
+        *[F.sum(f"{s}_c").over(group).alias(f"{s}_n") for s in series],
+        *[F.sum(f"{s}_c").over(so_far).alias(f"{s}_end") for s in series],
+        *[(F.sum(f"{s}_c").over(so_far) - F.col(f"{s}_c")).alias(f"{s}_start") for s in series],
     )
-    out = [F.col(k) for k in keys] + [F.col("n")]
-    for name, p in probs.items():
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        lo = F.element_at("_at", F.floor(pos).cast("bigint")).cast("double")
-        hi = F.element_at("_at", F.ceil(pos).cast("bigint")).cast("double")
-        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
-    return found.select(*out)
+
+    def holds(s: str, rank: Column) -> Column:
+        return (rank >= F.col(f"{s}_start")) & (rank < F.col(f"{s}_end"))
+
+    wanted = [
+        holds(s, edge(_position(F.col(f"{s}_n"), p)))
+        for s, (_, probs) in series.items()
+        for p in probs.values()
+        for edge in (F.floor, F.ceil)
+    ]
+    chosen = buckets.where(reduce(Column.__or__, wanted)).drop(*[f"{s}_end" for s in series])
+
+    inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = join_null_safe(counts, chosen, [*keys, "_b"])
+    for s in series:
+        values = values.withColumn(f"{s}_end", F.col(f"{s}_start") + F.sum(f"{s}_c").over(inside))
+    values = values.withColumns({f"{s}_start": F.col(f"{s}_end") - F.col(f"{s}_c") for s in series})
+
+    found, results = [], []
+    for s, (_, probs) in series.items():
+        found.append(F.max(f"{s}_n").alias(f"{s}_n"))
+        results.append(F.col(f"{s}_n"))
+        for name, p in probs.items():
+            position = _position(F.col(f"{s}_n"), p)
+            below, above = f"{s}_{name}_below", f"{s}_{name}_above"
+            found.append(F.max(F.when(holds(s, F.floor(position)), F.col("_v"))).alias(below))
+            found.append(F.max(F.when(holds(s, F.ceil(position)), F.col("_v"))).alias(above))
+            share = position - F.floor(position)
+            results.append((F.col(below) + share * (F.col(above) - F.col(below))).alias(f"{s}_{name}"))
+    return values.groupBy(*keys).agg(*found).select(*keys, *results)
+
+
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], bucket_bits: int = BUCKET_BITS
+) -> DataFrame:
+    """Per group of ``keys``: ``n`` (non-NULL values) and one column per entry
+    of ``probs`` holding the interpolated quantile, as a double. Groups without
+    any non-NULL value are absent; NULL keys form groups of their own."""
+    found = series_quantiles(df, keys, value, {"all": (None, probs)}, bucket_bits)
+    return found.select(*keys, F.col("all_n").alias("n"), *[F.col(f"all_{name}").alias(name) for name in probs])
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

@@ -3,7 +3,7 @@
 Durations are exact integer microseconds (see ``deskmetrics.functions.time``);
 limits are compared in microseconds and results turned into minutes last.
 Means are exact integer sums divided once, so they do not depend on the order
-rows are summed in. Medians and quartiles come from ``exact_quantiles``, which
+rows are summed in. Medians and quartiles come from ``series_quantiles``, which
 stays distributed even when one moderator, team or channel holds a third of
 all tickets.
 """
@@ -26,8 +26,7 @@ from deskmetrics.functions import (
     wait_micros,
 )
 from deskmetrics.operators.joins import join_null_safe
-from deskmetrics.operators.quantiles import exact_quantiles
-
+from deskmetrics.operators.quantiles import exact_quantiles, series_quantiles
 
 
 def _limit_micros(minutes: int) -> Column:
@@ -43,47 +42,32 @@ def _exact_mean_minutes(micros: Column) -> Column:
 def duration_summary(
     df: DataFrame,
     keys: Sequence[str],
-    series: Mapping[str, tuple[Column, Column | None]],
+    series: Mapping[str, tuple[str, Column | None]],
     quantiles: Mapping[str, Mapping[str, float]],
     extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group of ``keys``: for each series ``s`` (a microsecond value and an
+    """Per group of ``keys``: for each series ``s`` (a microsecond column and an
     optional row condition) the columns ``s_avg``, ``s_max`` and one column
     ``s_<name>`` per requested quantile, all in minutes, plus ``extra_aggs``.
 
-    Plain statistics come from one grouped aggregate; the quantiles of every
-    series are computed together on an unpivoted (keys, series, value) table.
+    Plain statistics come from one grouped aggregate; the quantiles of all
+    series over the same column are found together.
     """
     keys = list(keys)
     aggs = list(extra_aggs)
-    for name, (value, cond) in series.items():
-        v = value if cond is None else F.when(cond, value)
+    by_column: dict[str, dict[str, tuple[Column | None, Mapping[str, float]]]] = {}
+    for name, (column, cond) in series.items():
+        v = F.col(column) if cond is None else F.when(cond, F.col(column))
         aggs += [_exact_mean_minutes(v).alias(f"{name}_avg"), micros_to_minutes(F.max(v)).alias(f"{name}_max")]
-    stats = df.groupBy(*keys).agg(*aggs)
-    wanted = {s: q for s, q in quantiles.items() if q}
-    if not wanted:
-        return stats
-    entries = []
-    for name in wanted:
-        value, cond = series[name]
-        v = value if cond is None else F.when(cond, value)
-        entries.append(F.struct(F.lit(name).alias("s"), v.alias("v")))
-    long = df.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(
-        *keys, F.col("_e.s").alias("_series"), F.col("_e.v").alias("_us")
-    )
-    probs: dict[str, float] = {}
-    for q in wanted.values():
-        for qname, p in q.items():
-            probs[f"p{round(p * 1_000_000)}"] = p
-    quant = exact_quantiles(long, [*keys, "_series"], "_us", probs)
-    picks = []
-    for name, q in wanted.items():
-        for qname, p in q.items():
-            picks.append(
-                micros_to_minutes(F.max(F.when(F.col("_series") == name, F.col(f"p{round(p * 1_000_000)}")))).alias(f"{name}_{qname}")
-            )
-    pivoted = quant.groupBy(*keys).agg(*picks)
-    return join_null_safe(stats, pivoted, keys, "left")
+        if quantiles.get(name):
+            by_column.setdefault(column, {})[name] = (cond, quantiles[name])
+    result = df.groupBy(*keys).agg(*aggs)
+    for column, wanted in by_column.items():
+        found = series_quantiles(df, keys, column, wanted).select(
+            *keys, *[micros_to_minutes(F.col(f"{s}_{q}")).alias(f"{s}_{q}") for s, (_, qs) in wanted.items() for q in qs]
+        )
+        result = join_null_safe(result, found, keys, "left")
+    return result
 
 
 def _moderator_team_shift(tickets: DataFrame, assignment: DataFrame, config: DeskConfig) -> DataFrame:
@@ -97,14 +81,14 @@ def _moderator_team_shift(tickets: DataFrame, assignment: DataFrame, config: Des
 
 
 # Series of the per-moderator summary: (value, row condition, quantiles).
-def _moderator_series(config: DeskConfig) -> dict[str, tuple[Column, Column | None, dict[str, float]]]:
+def _moderator_series(config: DeskConfig) -> dict[str, tuple[str, Column | None, dict[str, float]]]:
     wh = F.col("wh")
     return {
-        "wait": (F.col("w"), None, {"q1": 0.25, "med": 0.5, "q3": 0.75}),
-        "wait_wh": (F.col("w"), wh, {"med": 0.5}),
-        "wait_rep": (F.col("w"), F.col("rep"), {"med": 0.5}),
-        "handling": (F.col("h"), None, {"med": 0.5}),
-        "handling_wh": (F.col("h"), wh, {"med": 0.5}),
+        "wait": ("w", None, {"q1": 0.25, "med": 0.5, "q3": 0.75}),
+        "wait_wh": ("w", wh, {"med": 0.5}),
+        "wait_rep": ("w", F.col("rep"), {"med": 0.5}),
+        "handling": ("h", None, {"med": 0.5}),
+        "handling_wh": ("h", wh, {"med": 0.5}),
     }
 
 
@@ -121,7 +105,7 @@ def moderator_duration_summary(
     ``_rep`` pick-ups on or after ``config.moderator_cutoff``.
 
     ``wait_time_sla`` and ``handling_time_sla`` accept this table, so a
-    report needing both computes every quantile in one pass.
+    report needing both computes every quantile once.
     """
     rows = tickets.where(F.col("moderator").isNotNull()).select(
         "moderator",
@@ -212,7 +196,7 @@ def moderator_team_sla(tickets: DataFrame, config: DeskConfig = DEFAULT) -> Data
     s = duration_summary(
         rows,
         ["moderator", "team"],
-        {"wait": (F.col("w"), None), "handling": (F.col("h"), None)},
+        {"wait": ("w", None), "handling": ("h", None)},
         {"wait": {"med": 0.5}, "handling": {"med": 0.5}},
         extra_aggs=[
             F.count("*").alias("tickets"),
@@ -242,7 +226,7 @@ def team_daily_sla(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFram
     s = duration_summary(
         rows,
         ["date", "team"],
-        {"wait": (F.col("w"), None)},
+        {"wait": ("w", None)},
         {"wait": {"med": 0.5}},
         extra_aggs=[
             F.count("*").alias("started"),
@@ -280,7 +264,7 @@ def hourly_breach_rates(tickets: DataFrame, config: DeskConfig = DEFAULT) -> Dat
 
 def wait_quartiles_by_slot(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
     """Exact wait quartiles per team and arrival slot. Each group can hold a
-    sizeable share of all tickets, which is why the quantiles are radix-based."""
+    sizeable share of all tickets, so the quantiles are found on counts."""
     rows = tickets.where(F.col("team").isin(*config.teams)).select(
         "team",
         slot_of_hour(F.hour("request_time"), config).alias("time_slot"),
@@ -289,7 +273,7 @@ def wait_quartiles_by_slot(tickets: DataFrame, config: DeskConfig = DEFAULT) ->
     s = duration_summary(
         rows,
         ["team", "time_slot"],
-        {"wait": (F.col("w"), None)},
+        {"wait": ("w", None)},
         {"wait": {"q1": 0.25, "median": 0.5, "q3": 0.75}},
         extra_aggs=[F.count("*").alias("n")],
     )
@@ -310,7 +294,7 @@ def channel_sla_breakdown(tickets: DataFrame, config: DeskConfig = DEFAULT) -> D
     s = duration_summary(
         rows,
         ["channel"],
-        {"wait": (F.col("w"), None), "handling": (F.col("h"), None)},
+        {"wait": ("w", None), "handling": ("h", None)},
         {"wait": {"med": 0.5}, "handling": {"med": 0.5}},
         extra_aggs=[
             F.count("*").alias("tickets"),
