@@ -6,6 +6,7 @@ import numpy as np
 
 LINKS = 16
 AT_ONCE = 4  # centres whose links one search step follows
+LOOKED_AT = 32  # centres that a search looks at, at least, for each one it returns
 STEP_ROWS = 1024
 
 
@@ -49,12 +50,20 @@ class CentroidGraph:
 
     def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``count`` nearest centres of each point, nearest first, and their distances."""
-        parts = [self._search(points[i : i + STEP_ROWS], count) for i in range(0, len(points), STEP_ROWS)]
         count = min(count, len(self.centres))
+        search = self._search if LOOKED_AT * count < len(self.centres) else self._compare
+        parts = [search(points[i : i + STEP_ROWS], count) for i in range(0, len(points), STEP_ROWS)]
         if not parts:
             return np.empty((0, count), np.int64), np.empty((0, count))
         return tuple(np.concatenate(side)[:, :count] for side in zip(*parts))
 
+    def _compare(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest centres by looking at all of them."""
+        far = _squared_distances(points, self.centres)
+        near = np.argpartition(far, count - 1, axis=1)[:, :count]
+        near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, axis=1), axis=1), axis=1)
+        return near, np.sqrt(np.maximum(np.take_along_axis(far, near, axis=1), 0))
+
     def _search(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search of all points at once: follow the links of the best centres
         found so far until all of those kept were followed."""

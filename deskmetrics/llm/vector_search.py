@@ -2,9 +2,10 @@
 
 Vectors are filed under their nearest cluster centre; those near a border are
 filed under several. A query reads the lists whose centres are not much farther
-away than the nearest one, which a graph over the centres finds without looking
-at all of them. Scores are exact, so only a neighbour in a list that was not
-read can be missed.
+away than the nearest one; where few are wanted, a graph over the centres finds
+them without looking at all. Scores are exact, so only a neighbour in a list that
+was not read can be missed. How many lists that takes depends on the vectors and
+their number, so it is measured: some queries are first compared with every vector.
 
 Equal vectors are filed and scored once, with the least ids that hold them, so
 one vector that fills the table costs no more than any other.
@@ -27,8 +28,10 @@ LIST_VECTORS = 128  # wanted in a list; more once the sample is used up
 SAMPLED_PER_LIST = 16
 FILED_UNDER = 4
 BORDER = 1.1  # also filed under centres at most this much farther than the nearest
-READ_LISTS = 48
-WORTH_READING = 1.5  # the same for the lists that a query reads
+READ_LISTS = 48  # at least, if they are worth reading
+WORTH_READING = 1.5  # the same as BORDER for the lists that a query reads, at least
+WANTED_RECALL = 0.97  # of the true neighbours of the compared queries
+COMPARED_QUERIES = 256
 BLOCK = 4096
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
@@ -81,18 +84,63 @@ def _fit(classes: DataFrame) -> tuple[_Space, CentroidGraph]:
 
 
 def _filed(rows: DataFrame, graph: CentroidGraph, place, most: int, ratio: float) -> DataFrame:
-    """``rows`` of ``id``, ``least`` and ``vector``, once for each list they belong to."""
+    """``rows`` of ``id``, ``least`` and ``vector`` with the ``lists`` they belong to."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             near, far = graph.nearest(place(_matrix(batch.column("vector"))), most)
-            row, k = np.nonzero(far <= ratio * far[:, :1] + 1e-6)
-            columns = [pa.array(near[row, k]), *batch.take(pa.array(row)).columns]
-            yield pa.RecordBatch.from_arrays(columns, ["list", "id", "least", "vector"])
+            belongs = far <= ratio * far[:, :1] + 1e-6
+            ends = np.append(0, np.cumsum(belongs.sum(axis=1)))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(near[belongs], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "least", "vector", "lists"])
 
-    return rows.select("id", "least", "vector").mapInArrow(file, "list long, id long, least long, vector array<double>")
+    return rows.select("id", "least", "vector").mapInArrow(file, "id long, least long, vector array<double>, lists array<int>")
+
+
+def _true_neighbours(asked: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
+    """``query`` (a row of ``asked``) and ``id`` of its ``k`` best others among all vectors."""
+    own, points = asked.column("id").to_numpy(), _matrix(asked.column("vector").combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, scores = np.zeros((len(own), 0), np.int64), np.zeros((len(own), 0))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            here = batch.column("id").to_numpy()
+            found = np.where(own[:, None] == here, -np.inf, points @ _matrix(batch.column("vector")).T)
+            ids = np.concatenate([ids, np.broadcast_to(here, found.shape)], axis=1)
+            scores = np.concatenate([scores, found], axis=1)
+            best = np.argsort(-scores, axis=1)[:, :k]
+            ids, scores = np.take_along_axis(ids, best, axis=1), np.take_along_axis(scores, best, axis=1)
+        query, nth = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (query, ids[query, nth], scores[query, nth])], ["query", "id", "score"])
+
+    found = vectors.select("id", "vector").mapInArrow(compare, "query long, id long, score double")
+    nth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    return found.withColumn("nth", nth).filter(F.col("nth") <= k).select("query", "id")
+
+
+def _reach(queries: DataFrame, filed: DataFrame, graph: CentroidGraph, place, k: int) -> tuple[int, float]:
+    """How many lists a query has to read, and how much farther than the nearest they
+    may be, to find WANTED_RECALL of the neighbours."""
+    asked = queries.select("id", "vector").orderBy(F.xxhash64("id")).limit(COMPARED_QUERIES).toArrow()
+    if not asked.num_rows or len(graph.centres) == 1:
+        return READ_LISTS, WORTH_READING
+    true = _true_neighbours(asked, filed, k).join(filed.select("id", "lists"), "id").select("query", F.explode("lists").alias("list"), "id")
+    true = true.toPandas()
+    near, far = graph.nearest(place(_matrix(asked.column("vector").combine_chunks())), len(graph.centres))
+    true["place"] = np.argsort(near, axis=1)[true["query"], true["list"]]
+    first = true.groupby(["query", "id"])["place"].min()
+    query, places = first.index.get_level_values("query"), first.to_numpy()
+    if not len(places):
+        return READ_LISTS, WORTH_READING
+    # Half of what may be missed is left to the distance, the rest to the number of lists.
+    farther = far[query, places] / np.maximum(far[query, 0], 1e-6)
+    ratio = max(WORTH_READING, float(np.quantile(farther, (1 + WANTED_RECALL) / 2, method="higher")))
+    needed = np.sort(np.where(farther <= ratio, places, len(graph.centres) - 1))
+    return max(READ_LISTS, int(needed[int(np.ceil(WANTED_RECALL * len(needed))) - 1]) + 1), ratio
 
 
 def _scored(queries: DataFrame, vectors: DataFrame, best: int) -> DataFrame:
@@ -102,6 +150,7 @@ def _scored(queries: DataFrame, vectors: DataFrame, best: int) -> DataFrame:
     """
 
     def parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = rows.withColumn("list", F.explode("lists")).drop("lists")
         sizes = rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
         return rows.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts"), sizes
 
@@ -150,11 +199,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     asking = stored(valid.filter(is_query).join(classes, "vector").select("id", F.col("vec_id").alias("query_id")), "queries")
     space, graph = _fit(classes)
     queries = classes.join(asking.select("id").distinct(), "id", "left_semi")
-    found = _scored(
-        _filed(queries, graph, space.queries, READ_LISTS, WORTH_READING),
-        _filed(classes, graph, space.vectors, FILED_UNDER, BORDER),
-        k + 1,
-    )
+    filed = stored(_filed(classes, graph, space.vectors, FILED_UNDER, BORDER), "filed-vectors")
+    most, ratio = _reach(queries, filed, graph, space.queries, k)
+    reading = stored(_filed(queries, graph, space.queries, most, ratio), "reading-queries")
+    found = _scored(reading, filed, k + 1)
     found = found.groupBy("query", "id", "least").agg(F.max("score").alias("score"))
 
     def best(rows: DataFrame, tie: str) -> DataFrame:

@@ -51,6 +51,16 @@ def test_most_neighbours_are_found_among_many_lists(spark):
     assert len(found & best) / len(best) > 0.9
 
 
+def test_more_lists_are_read_where_neighbours_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 8)
+    given = np.random.default_rng(6).normal(size=(6000, 32))
+    found = {(q, v) for q, _, v, _ in search(spark, [(i, v.tolist()) for i, v in enumerate(given)], 20)}
+    scores = given[::10] @ given.T
+    scores[np.arange(600), np.arange(0, 6000, 10)] = -np.inf
+    best = {(10 * q, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert len(found & best) / len(best) > 0.9
+
+
 def test_graph_finds_the_nearest_centres():
     points = np.random.default_rng(5).normal(size=(4000, 8)).astype(np.float32)
     centres = balanced_centres(points, 200)
