@@ -83,15 +83,27 @@ def _fit(classes: DataFrame) -> tuple[_Space, CentroidGraph]:
     return space, CentroidGraph(balanced_centres(points, min(lists, len(points))))
 
 
-def _filed(rows: DataFrame, graph: CentroidGraph, place, most: int, ratio: float) -> DataFrame:
-    """``rows`` of ``id``, ``least`` and ``vector`` with the ``lists`` they belong to."""
+def _filed(
+    rows: DataFrame, graph: CentroidGraph, place, most: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0
+) -> DataFrame:
+    """``rows`` of ``id``, ``least`` and ``vector`` with the ``lists`` they belong to.
+
+    With ``sizes``, the vectors nearest to each centre, the next nearest lists are
+    added until those of a row hold at least ``least`` different vectors.
+    """
+    looked_at = most
+    if sizes is not None:
+        # Even the smallest lists, so many of them, hold enough.
+        looked_at = max(most, int(np.searchsorted(np.cumsum(np.sort(sizes)), least)) + 1)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            near, far = graph.nearest(place(_matrix(batch.column("vector"))), most)
-            belongs = far <= ratio * far[:, :1] + 1e-6
+            near, far = graph.nearest(place(_matrix(batch.column("vector"))), looked_at)
+            belongs = (far <= ratio * far[:, :1] + 1e-6) & (np.arange(near.shape[1]) < most)
+            if sizes is not None:
+                belongs |= np.cumsum(sizes[near], axis=1) - sizes[near] < least
             ends = np.append(0, np.cumsum(belongs.sum(axis=1)))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(near[belongs], pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "least", "vector", "lists"])
@@ -201,7 +213,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     queries = classes.join(asking.select("id").distinct(), "id", "left_semi")
     filed = stored(_filed(classes, graph, space.vectors, FILED_UNDER, BORDER), "filed-vectors")
     most, ratio = _reach(queries, filed, graph, space.queries, k)
-    reading = stored(_filed(queries, graph, space.queries, most, ratio), "reading-queries")
+    sizes = np.zeros(len(graph.centres), np.int64)
+    for number, size in filed.groupBy(F.col("lists")[0]).count().collect():
+        sizes[number] = size
+    reading = stored(_filed(queries, graph, space.queries, most, ratio, sizes, k + 1), "reading-queries")
     found = _scored(reading, filed, k + 1)
     found = found.groupBy("query", "id", "least").agg(F.max("score").alias("score"))
 

@@ -61,6 +61,16 @@ def test_more_lists_are_read_where_neighbours_are_spread(spark, monkeypatch):
     assert len(found & best) / len(best) > 0.9
 
 
+def test_queries_in_small_tight_groups_get_all_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 5)
+    rng = np.random.default_rng(8)
+    given = rng.normal(size=(2000, 8))
+    given /= np.linalg.norm(given, axis=1, keepdims=True)
+    given[:50] = np.repeat(given[:10], 5, axis=0) + 1e-4 * rng.normal(size=(50, 8))
+    found = search(spark, [(i, v.tolist()) for i, v in enumerate(given)], 20)
+    assert len(found) == 200 * 20
+
+
 def test_graph_finds_the_nearest_centres():
     points = np.random.default_rng(5).normal(size=(4000, 8)).astype(np.float32)
     centres = balanced_centres(points, 200)
