@@ -30,6 +30,7 @@ MEASURES = [
     "n_letters",
     "n_capitals",
     "n_marked_words",
+    "dup_line_chars",
 ]
 
 # Rule name -> the condition that fails a document. The position is the rule's bit.
@@ -37,7 +38,7 @@ RULES: dict[str, str] = {
     "few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "symbols": "100 * n_symbols > 25 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * dup_line_chars > 30 * word_chars",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "capitals": "100 * n_capitals > 60 * n_letters",
     "marked_words": "100 * n_marked_words > 50 * n_words",
@@ -94,6 +95,9 @@ def _measure(part: TextSlice) -> dict[str, np.ndarray]:
     line_of = np.searchsorted(part.offsets, line_starts, side="right") - 1
     _, first_line = _repeats(part.hashes(line_starts, line_ends), line_of)
 
+    before = np.append(0, np.cumsum(characters))
+    line_chars = before[line_ends] - before[line_starts]
+
     def per_text(owner: np.ndarray) -> np.ndarray:
         return np.bincount(owner, minlength=texts_here)
 
@@ -107,6 +111,7 @@ def _measure(part: TextSlice) -> dict[str, np.ndarray]:
         "n_letters": part.totals(_LETTERS[part.data]),
         "n_capitals": part.totals(_CAPITALS[part.data]),
         "n_marked_words": per_text(word_of[_ENDS_MARKED[part.data[ends - 1]]]),
+        "dup_line_chars": np.bincount(line_of[~first_line], line_chars[~first_line], texts_here).astype(np.int64),
     }
 
 
@@ -125,7 +130,7 @@ def _measured(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     measured = docs.mapInArrow(measure, schema)
-    rules = [F.expr(re.sub(r"\b(word_chars|n_\w+)", r"__\1", rule)) for rule in RULES.values()]
+    rules = [F.expr(re.sub(r"\b(word_chars|dup_line_chars|n_\w+)", r"__\1", rule)) for rule in RULES.values()]
     bits = [F.when(rule, F.lit(1 << i)).otherwise(0) for i, rule in enumerate(rules)]
     return measured.withColumn("__failed", sum(bits[1:], bits[0]).cast("long"))
 
@@ -135,7 +140,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
     NULL and empty texts have no words, so they fail ``few_words``. Repeated
     rows each get their own row. A line counts as repeated if it holds a word
-    and equals an earlier line of the same text.
+    and equals an earlier line of the same text. Repeated lines are judged by their
+    characters, so a short header and footer do not fail a text of few lines.
     """
     return _measured(texts(docs)).select("doc_id", *[F.col(f"__{m}").alias(m) for m in [*MEASURES, "failed"]])
 

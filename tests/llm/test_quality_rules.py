@@ -54,6 +54,16 @@ def test_policies_and_ablations_read_only_the_bits(spark):
     assert all(r["n_kept"] == 1 for r in effect.values())
 
 
+def test_repeated_lines_count_by_their_characters(spark):
+    framed = f"My page\n{PROSE}\nMy page"
+    again = " ".join(f"again{i}" for i in range(20))
+    repeated = f"{again}\n" * 3 + " ".join(f"other{i}" for i in range(65))
+    docs = spark.createDataFrame([(1, framed), (2, repeated)], "doc_id long, text string")
+    ledger = {r["doc_id"]: r for r in rules.rule_ledger(docs).collect()}
+    assert [ledger[i]["dup_line_chars"] for i in (1, 2)] == [6, 2 * len(again.replace(" ", ""))]
+    assert [r["doc_id"] for r in rules.keep_passing(docs, "v1").collect()] == [1]
+
+
 def test_filtering_keeps_every_column(spark):
     docs = spark.createDataFrame([(1, PROSE, 5, "x"), (2, "short", 6, None)], "doc_id int, text string, failed int, n_words string")
     assert [tuple(r) for r in rules.keep_passing(docs, "v1").collect()] == [(1, PROSE, 5, "x")]
