@@ -26,6 +26,7 @@ from deskmetrics.llm.words import slices
 LABELLED_ROWS = 6_000
 ROUNDS = 60
 CLOSE_ENOUGH = 0.001
+GROWN = 1.05  # a mix this much larger than asked for chases a target out of reach
 
 
 def train_domains(labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> Classifier:
@@ -106,12 +107,14 @@ def _totals(scored: DataFrame, mix: Mix, domains: int) -> np.ndarray:
     return np.array([found.get(k, 0.0) for k in range(domains)])
 
 
-def find_mix(scored: DataFrame, weights: list[float], least: float = 0.0, most: float = 16.0) -> Mix:
+def find_mix(scored: DataFrame, weights: list[float], least: float = 0.0, most: float = np.inf) -> Mix:
     """Rates between ``least`` and ``most`` whose domain totals meet the weights.
 
     The whole mix is as large as the input, or, where ``least`` forbids that,
-    as large as it must be. Targets out of reach are met as nearly as the
-    bounds allow. Documents with equal shares are added up first; every step
+    as large as it must be. Targets out of reach of the bounds are met as nearly
+    as these allow. A domain of which the documents hold only traces is left out,
+    and the others share its part: repeating those documents would mostly add
+    tokens of other domains. Documents with equal shares are added up first; every step
     then reads those sums only.
     """
     scored = stored(scored.groupBy("shares").agg(F.sum("n_tokens").alias("n_tokens")), "share-groups")
@@ -119,18 +122,24 @@ def find_mix(scored: DataFrame, weights: list[float], least: float = 0.0, most:
     start = _totals(scored, mix, len(weights))
     if not start.sum():
         return mix
-    share = np.array(weights, float) / sum(weights)
-    size = start.sum()
-    if least > 0:
-        size = max(size, max(least * s / w for s, w in zip(start, share) if w > 0))
-    target, now = share * size, start
-    for _ in range(ROUNDS):
-        if np.abs(now - target).max() <= CLOSE_ENOUGH * size:
-            break
-        # Scaled by the domain's own size, a full step never overshoots.
-        mix.steps.append((target - now) / np.maximum(start, 1e-6 * size))
-        now = _totals(scored, mix, len(weights))
-    return mix
+    wanted = np.ones(len(weights), bool)
+    while True:
+        share = np.where(wanted, weights, 0.0) / np.sum(weights, where=wanted)
+        size = start.sum()
+        if least > 0:
+            size = max(size, max(least * s / w for s, w in zip(start, share) if w > 0))
+        target, now = share * size, start
+        for _ in range(ROUNDS):
+            missing = np.where(wanted, target - now, 0)
+            if np.abs(missing).max() <= CLOSE_ENOUGH * size:
+                break
+            # Scaled by the domain's own size, a full step never overshoots.
+            mix.steps.append(missing / np.maximum(start, 1e-6 * size))
+            now = _totals(scored, mix, len(weights))
+        if now.sum() <= GROWN * size or np.count_nonzero(share) < 2:
+            return mix
+        wanted[np.argmin(np.divide(now, target, out=np.full(len(now), np.inf), where=target > 0))] = False
+        mix = Mix(least, most)
 
 
 def copies(rate: Column, key: Column) -> Column:

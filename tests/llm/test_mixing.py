@@ -28,6 +28,26 @@ def test_expected_totals_meet_the_targets(spark):
     assert np.mean([named[100 + i][1] > 0.5 for i in range(20)]) > 0.95
 
 
+def reached(spark, groups, least):
+    scored = spark.createDataFrame(groups, "shares array<double>, n_tokens long")
+    mix = mixing.find_mix(scored, [0.55, 0.15, 0.15, 0.15], least)
+    shares, tokens = np.array([s for s, _ in groups]), np.array([n for _, n in groups])
+    return (mix.rates(shares) * tokens) @ shares / tokens.sum()
+
+
+def test_scarce_domains_reach_their_targets(spark):
+    groups = [([1.0, 0.0, 0.0, 0.0], 7950), ([0.0, 1.0, 0.0, 0.0], 50), ([0.0, 0.0, 1.0, 0.0], 1000), ([0.0, 0.0, 0.0, 1.0], 1000)]
+    for least in (0.0, 1.0):
+        total = reached(spark, groups, least)
+        assert np.allclose(total / total.sum(), [0.55, 0.15, 0.15, 0.15], atol=0.005)
+
+
+def test_a_domain_with_only_traces_does_not_swell_the_mix(spark):
+    groups = [([1.0, 0.0, 0.0, 0.0], 7000), ([0.99, 0.01, 0.0, 0.0], 10), ([0.0, 0.0, 1.0, 0.0], 1500), ([0.0, 0.0, 0.0, 1.0], 1500)]
+    total = reached(spark, groups, 0.0)
+    assert np.allclose(total, [0.647, 0.0, 0.176, 0.176], atol=0.005)
+
+
 def test_repeating_rows_keeps_every_document(spark):
     docs = made_up_documents(spark).withColumnRenamed("domain", "shares")
     labelled = docs.withColumnRenamed("shares", "domain")
