@@ -19,6 +19,7 @@ from deskmetrics.llm import (
     packing,
     quality_rules,
     secrets,
+    source_divergence,
     token_counts,
     vector_search,
 )
@@ -117,3 +118,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select(
         "*", (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept")
     )
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words typical of each."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SQL_TYPES = {pa.int64(): "long", pa.string(): "string", pa.bool_(): "boolean"}
+_BATCH_ROWS = 10_000
+_BATCH_CHARS = 1 << 22
+
+
+def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], **columns: pa.DataType) -> DataFrame:
+    """The rows that ``step`` yields, given the rows of each partition in order.
+
+    Rows pass through in batches, so that ``step`` may carry what it needs from
+    row to row while a partition of any size takes bounded memory.
+    """
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), columns.values())], names=list(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*[c.to_pylist() for c in b.columns]))
+        held: list[tuple] = []
+        size = 0
+        for row in step(rows):
+            held.append(row)
+            size += sum(len(v) for v in row if isinstance(v, str))
+            if len(held) == _BATCH_ROWS or size > _BATCH_CHARS:
+                yield batch(held)
+                held, size = [], 0
+        if held:
+            yield batch(held)
+
+    return df.mapInArrow(run, ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in columns.items()))
