@@ -1,5 +1,6 @@
 """Column expressions shared by the analyses; all are built-in Spark functions."""
 
+from deskmetrics.functions.digest import record_digest
 from deskmetrics.functions.numeric import ceil_to_multiple, pct, round_half_up
 from deskmetrics.functions.time import (
     MICROS_PER_MINUTE,
@@ -23,6 +24,7 @@ __all__ = [
     "micros_to_minutes",
     "minutes_between",
     "pct",
+    "record_digest",
     "round_half_up",
     "slot_of_hour",
     "slot_rank",

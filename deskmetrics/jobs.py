@@ -11,10 +11,12 @@ under the session's shared folder, see ``deskmetrics.session``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.plans import approx, audits, bundle, forecast, hourly, scorecard, shifts, sla, volume
+from deskmetrics.plans.counts import HANDLING, WAIT, DeskCounts, count_tickets, stored_counts
 from deskmetrics.session import fresh_dir, job_dir
 from deskmetrics.sources import workbook
 from deskmetrics.sources.tables import read_excluded_moderators, read_sheet_cells, read_tickets, table_path
@@ -26,6 +28,13 @@ def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tickets(spark, tables_dir)
 
 
+def _moderator_counts(spark: SparkSession, tables_dir: str, measures: Sequence[str] = (WAIT, HANDLING)) -> DeskCounts:
+    """What reports per moderator are built on, written so that all their parts
+    share two scans of the tickets."""
+    counted = count_tickets(_tickets(spark, tables_dir), measures=measures)
+    return stored_counts(counted, fresh_dir(spark, "moderator_counts"), ["pickups", "durations"])
+
+
 # Ticket enrichment and volume ------------------------------------------------
 
 
@@ -149,13 +158,13 @@ def weekly_shift_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def handling_time_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tickets(spark, tables_dir)
-    return sla.handling_time_sla(t, shifts.shift_assignment(t))
+    counts = _moderator_counts(spark, tables_dir, [HANDLING])
+    return sla.handling_time_sla(counts, shifts.shift_assignment(counts))
 
 
 def wait_time_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tickets(spark, tables_dir)
-    return sla.wait_time_sla(t, shifts.shift_assignment(t))
+    counts = _moderator_counts(spark, tables_dir, [WAIT])
+    return sla.wait_time_sla(counts, shifts.shift_assignment(counts))
 
 
 def moderator_team_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,14 +202,18 @@ def moderator_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Workload and scorecards -------------------------------------------------------
 
 
-def _scorecard(t: DataFrame, match_team: bool = False) -> DataFrame:
-    labels = shifts.shift_assignment(t)
-    workload = scorecard.moderator_workload(t, shifts.shift_throughput(t, labels))
-    summary = sla.moderator_duration_summary(t)
+def _scorecard(spark: SparkSession, tables_dir: str, match_team: bool = False) -> DataFrame:
+    """The duration figures are written, because two parts of the scorecard need them."""
+    counts = _moderator_counts(spark, tables_dir)
+    summary = sla.moderator_duration_summary(counts)
+    out = fresh_dir(spark, "moderator_durations")
+    summary.write.parquet(out)
+    summary = spark.read.schema(summary.schema).parquet(out)
+    labels = shifts.shift_assignment(counts)
     return scorecard.moderator_scorecard(
-        workload,
-        sla.wait_time_sla(t, labels, summary=summary),
-        sla.handling_time_sla(t, labels, summary=summary),
+        scorecard.moderator_workload(counts, shifts.shift_throughput(counts, labels)),
+        sla.wait_time_sla(counts, labels, summary=summary),
+        sla.handling_time_sla(counts, labels, summary=summary),
         match_team=match_team,
     )
 
@@ -219,21 +232,20 @@ def moderator_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def moderator_tenure_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tickets(spark, tables_dir)
-    return scorecard.moderator_tenure_active(_scorecard(t), t)
+    return scorecard.moderator_tenure_active(_scorecard(spark, tables_dir), _tickets(spark, tables_dir))
 
 
 def moderator_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scorecard(_tickets(spark, tables_dir))
+    return _scorecard(spark, tables_dir)
 
 
 def moderator_scorecard_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scorecard(_tickets(spark, tables_dir), match_team=True)
+    return _scorecard(spark, tables_dir, match_team=True)
 
 
 def representative_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tickets(spark, tables_dir)
-    return scorecard.representative_scorecard(_scorecard(t), read_excluded_moderators(spark, tables_dir))
+    card = _scorecard(spark, tables_dir)
+    return scorecard.representative_scorecard(card, read_excluded_moderators(spark, tables_dir))
 
 
 def exclusion_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ does not scale. Here only counts are sorted and joined, never the rows:
 
 Several series over the same value, such as all waits and the waits in working
 hours, are counted side by side in the same pass. Values are whole numbers
-(microseconds here, so a default bucket spans about a second); a quantile
+(microseconds here, so a default bucket spans 17 seconds); a quantile
 interpolates linearly at zero-based rank ``p * (n - 1)``.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import join_null_safe
 
-BUCKET_BITS = 20
+BUCKET_BITS = 24
 
 
 def _position(n: Column, p: float) -> Column:
@@ -49,13 +49,30 @@ def series_quantiles(
     Groups without any value in any series are absent. Keys may be NULL; NULL
     keys form groups of their own.
     """
-    keys = list(keys)
     counts = (
         df.withColumn("_v", F.col(value).cast("bigint"))
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
-        .agg(*[F.count_if(F.lit(True) if cond is None else cond).alias(f"{s}_c") for s, (cond, _) in series.items()])
-        .withColumn("_b", F.shiftright("_v", bucket_bits))
+        .agg(*[F.count_if(F.lit(True) if cond is None else cond).alias(s) for s, (cond, _) in series.items()])
+    )
+    return counted_quantiles(counts, keys, "_v", {s: probs for s, (_, probs) in series.items()}, bucket_bits)
+
+
+def counted_quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    series: Mapping[str, Mapping[str, float]],
+    bucket_bits: int = BUCKET_BITS,
+) -> DataFrame:
+    """As ``series_quantiles``, from rows counted before: ``counts`` has each whole
+    ``value`` of a group once, and a column per series with how often it occurs."""
+    keys = list(keys)
+    counts = counts.where(F.col(value).isNotNull()).select(
+        *keys,
+        F.col(value).alias("_v"),
+        F.shiftright(value, bucket_bits).alias("_b"),
+        *[F.col(s).alias(f"{s}_c") for s in series],
     )
 
     group = Window.partitionBy(*keys)
@@ -73,7 +90,7 @@ def series_quantiles(
 
     wanted = [
         holds(s, edge(_position(F.col(f"{s}_n"), p)))
-        for s, (_, probs) in series.items()
+        for s, probs in series.items()
         for p in probs.values()
         for edge in (F.floor, F.ceil)
     ]
@@ -86,7 +103,7 @@ def series_quantiles(
     values = values.withColumns({f"{s}_start": F.col(f"{s}_end") - F.col(f"{s}_c") for s in series})
 
     found, results = [], []
-    for s, (_, probs) in series.items():
+    for s, probs in series.items():
         found.append(F.max(f"{s}_n").alias(f"{s}_n"))
         results.append(F.col(f"{s}_n"))
         for name, p in probs.items():

@@ -3,7 +3,8 @@
 Exact copies are counted by grouping on every column: partial aggregation
 folds a set of copies into one row inside each task, so even a set holding a
 third of all rows never reaches one task whole. Everything after that works on
-distinct rows with a ``copies`` weight.
+distinct rows with a ``copies`` weight. Reports on repeated requests compare the
+columns they don't use by a digest, so that long subjects are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
-from deskmetrics.sources.tables import TICKET_SCHEMA
+from deskmetrics.functions import record_digest
+from deskmetrics.sources.tables import TICKET_COLUMNS, TICKET_SCHEMA
 
 EXPORT_COLUMNS = [f.name for f in TICKET_SCHEMA.fields]
 
@@ -37,6 +39,13 @@ def distinct_rows(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy(*EXPORT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+def distinct_records(tickets: DataFrame) -> DataFrame:
+    """As ``distinct_rows``, without the columns that only pass through."""
+    others = [c for c in EXPORT_COLUMNS if c not in TICKET_COLUMNS]
+    records = tickets.select(*TICKET_COLUMNS, record_digest(*others).alias("others"))
+    return records.groupBy(*records.columns).agg(F.count("*").alias("copies")).drop("others")
+
+
 def _row_issues(config: DeskConfig) -> dict[str, Column]:
     c = F.col
     return {
@@ -56,7 +65,7 @@ def ticket_quality_audit(tickets: DataFrame, config: DeskConfig = DEFAULT) -> Da
     """One row per issue (all eleven always present): rows showing it and
     their share of all rows. A row can show several issues; for exact copies
     all but one of each set are counted."""
-    rows = distinct_rows(tickets)
+    rows = distinct_records(tickets)
     flags = _row_issues(config)
     row_counts = rows.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("total"),
@@ -112,7 +121,7 @@ def merge_repeated_requests(tickets: DataFrame) -> DataFrame:
     """One record per non-NULL request id: how many distinct records it has,
     its first arrival and pick-up, its last completion, and the moderators
     and teams involved (sorted; empty lists if none)."""
-    rows = distinct_rows(tickets).where(F.col("id_request").isNotNull())
+    rows = distinct_records(tickets).where(F.col("id_request").isNotNull())
     return rows.groupBy("id_request").agg(
         F.count("*").alias("records"),
         F.min("request_time").alias("first_request_time"),
@@ -125,7 +134,7 @@ def merge_repeated_requests(tickets: DataFrame) -> DataFrame:
 
 def reopened_requests(tickets: DataFrame) -> DataFrame:
     """Request ids with two or more distinct records, and the time they span."""
-    rows = distinct_rows(tickets).where(F.col("id_request").isNotNull())
+    rows = distinct_records(tickets).where(F.col("id_request").isNotNull())
     return (
         rows.groupBy("id_request")
         .agg(
@@ -160,7 +169,7 @@ def reopen_rate_by_team(tickets: DataFrame) -> DataFrame:
     pairs are both grouped with map-side combining and joined on the id, so
     an id repeated many times is reduced before it is shuffled.
     """
-    rows = distinct_rows(tickets).where(F.col("id_request").isNotNull())
+    rows = distinct_records(tickets).where(F.col("id_request").isNotNull())
     per_id = rows.groupBy("id_request").agg((F.count("*") >= 2).alias("reopened"))
     seen = rows.select(
         F.to_date(F.date_trunc("week", "request_time")).alias("week_start"), "team", "id_request"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
 from deskmetrics.functions import ceil_to_multiple, date_of, hour_of, slot_of_hour, slot_rank
+from deskmetrics.plans import counts
+from deskmetrics.plans.counts import DeskCounts, TicketSource
 
 REQ, START = "req", "start"
 
@@ -39,7 +41,16 @@ PROFILE_COLUMNS = [
 ]
 
 
-def _daily_event_counts(tickets: DataFrame, config: DeskConfig, keep_null_retail_requests: bool) -> DataFrame:
+def _daily_event_counts(tickets: TicketSource, config: DeskConfig, keep_null_retail_requests: bool) -> DataFrame:
+    if isinstance(tickets, DeskCounts):
+        per_kind = [
+            found(tickets, "team", "date", "hour").select(F.lit(kind).alias("kind"), "team", "date", "hour", F.col("tickets").alias("n"))
+            for kind, found in ((REQ, counts.arrivals), (START, counts.pickups))
+        ]
+        keep = F.col("date").isNotNull()
+        if keep_null_retail_requests:
+            keep = keep | _is(REQ, config.retail)
+        return per_kind[0].union(per_kind[1]).where(F.col("team").isin(*config.teams) & keep)
     events = tickets.where(F.col("team").isin(*config.teams)).select(
         "team",
         F.explode(
@@ -74,7 +85,7 @@ def _is(kind: str, team: str) -> Column:
     return (F.col("kind") == kind) & (F.col("team") == team)
 
 
-def hourly_profile(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+def hourly_profile(tickets: TicketSource, config: DeskConfig = DEFAULT) -> DataFrame:
     """Total, mean and peak daily count per hour for each series.
 
     Means and peaks cover only days with an event in that hour. Rows are the

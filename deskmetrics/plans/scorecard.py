@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
 from deskmetrics.functions import date_of
+from deskmetrics.plans import counts
+from deskmetrics.plans.counts import TicketSource
 
 
 SCORECARD_JOIN_COLUMNS = ["moderator_1", "moderator_2", "team_1", "shift_1"]
 
 
-def moderator_workload(tickets: DataFrame, throughput: DataFrame) -> DataFrame:
+def moderator_workload(tickets: TicketSource, throughput: DataFrame) -> DataFrame:
     """Days worked and tickets per day for every moderator value, NULL
     included (a NULL start date counts as a day), with the in-shift daily
     output and hourly rate from ``shift_throughput`` where there is one."""
     per_moderator = (
-        tickets.groupBy("moderator", date_of("start_time").alias("d"))
-        .agg(F.count("*").alias("n"))
+        counts.pickups(tickets, "moderator", "date")
         .groupBy("moderator")
-        .agg(F.avg("n").alias("avg_num_of_answ_per_day"), F.count("*").alias("num_work_days"))
+        .agg(F.avg("tickets").alias("avg_num_of_answ_per_day"), F.count("*").alias("num_work_days"))
     )
     return per_moderator.join(throughput, "moderator", "left").select(
         "moderator",

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
 from deskmetrics.functions import date_of, hour_of, micros_between, micros_to_minutes, round_half_up
+from deskmetrics.plans import counts
+from deskmetrics.plans.counts import DeskCounts, TicketSource
 
 
 
@@ -80,73 +82,65 @@ def activity_matrix(rates: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame
     )
 
 
-def _active_hours(starts: DataFrame, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct (keys, moderator, working start hour or NULL) of the rows."""
-    working = F.when(_in_working_hours("start_time", config), F.hour("start_time"))
-    return starts.select(*keys, "moderator", working.alias("hour")).distinct()
+def _worked_hours(starts: TicketSource, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``keys`` and moderator, the hours they picked tickets up in:
+    bit ``h`` of ``hours`` stands for hour ``h``."""
+    if isinstance(starts, DeskCounts):
+        starts = starts.pickups
+    else:
+        starts = starts.select(*keys, "moderator", F.hour("start_time").alias("hour"))
+    bit = F.expr("shiftleft(1, CAST(hour AS INT))")
+    return starts.groupBy(*keys, "moderator").agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("hours"))
 
 
-def _members_from_hours(active: DataFrame, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
-    keys = list(keys)
-    worked_hours = (
-        active.where(F.col("moderator").isNotNull() & F.col("hour").isNotNull())
-        .withColumn("shift_window", _window_of(F.col("hour"), config))
-        .where(F.col("shift_window").isNotNull())
-    )
-    staffed = worked_hours.groupBy(*keys, "shift_window").agg(F.count_distinct("hour").alias("staffed_hours"))
-    worked = worked_hours.groupBy(*keys, "shift_window", "moderator").agg(F.count("*").alias("worked_hours"))
-    return (
-        worked.join(staffed, [*keys, "shift_window"])
-        .where(
-            (F.col("worked_hours") >= 1)
-            & (F.col("staffed_hours") - F.col("worked_hours") <= config.max_idle_shift_hours)
-        )
-        .select(*keys, "shift_window", "moderator")
-    )
+def _memberships(starts: TicketSource, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
+    """Every group of ``keys`` and moderator with ``windows``, the labels of the
+    shift windows they are a member of (see ``shift_members``).
+
+    The roster's hours are one row per moderator, found in one scan; the hours
+    that anyone staffed are folded from those rows.
+    """
+    worked = _worked_hours(starts, keys)
+    anyone = F.coalesce(F.bit_or(F.when(F.col("moderator").isNotNull(), F.col("hours"))), F.lit(0)).alias("staffed")
+    if keys:
+        worked = worked.join(worked.groupBy(*keys).agg(anyone), list(keys))
+    else:
+        worked = worked.withColumn("staffed", worked.select(anyone).scalar())
+    windows = []
+    for w in config.shifts:
+        in_window = F.lit(sum(1 << h for h in w.hours))
+        own = F.bit_count(F.col("hours").bitwiseAND(in_window))
+        staffed = F.bit_count(F.col("staffed").bitwiseAND(in_window))
+        windows.append(F.when((own >= 1) & (staffed - own <= config.max_idle_shift_hours), F.lit(w.label)))
+    member = F.when(F.col("moderator").isNotNull(), F.array_compact(F.array(*windows)))
+    return worked.select(*keys, "moderator", F.coalesce(member, F.array().cast("array<string>")).alias("windows"))
 
 
-def shift_members(starts: DataFrame, config: DeskConfig = DEFAULT, keys: Sequence[str] = ()) -> DataFrame:
+def shift_members(starts: TicketSource, config: DeskConfig = DEFAULT, keys: Sequence[str] = ()) -> DataFrame:
     """Members of each shift window, optionally within groups of ``keys``.
 
     ``starts`` has ``keys``, ``moderator`` and ``start_time``. For window W,
     H counts W's hours in which some non-NULL moderator started a ticket and
     a counts those in which this moderator did; members have ``a >= 1`` and
     ``H - a <= config.max_idle_shift_hours``. H is counted, never assumed.
-    The tickets are reduced to distinct (moderator, hour) pairs first, so the
-    rule itself runs on a table the size of the roster times 16 hours.
     """
-    return _members_from_hours(_active_hours(starts, config, keys), config, keys)
+    return _memberships(starts, config, keys).select(*keys, F.explode("windows").alias("shift_window"), "moderator")
 
 
-def _labels_from_members(members: DataFrame, config: DeskConfig, keys: Sequence[str] = ()) -> DataFrame:
-    flags = members.groupBy(*keys, "moderator").agg(
-        F.count("*").alias("windows"), F.max("shift_window").alias("only_window")
-    )
-    return flags.select(
-        *keys,
-        "moderator",
-        F.when(F.col("windows") > 1, F.lit(config.both_shifts_label))
-        .otherwise(F.col("only_window"))
-        .alias("label"),
+def _label(config: DeskConfig) -> Column:
+    count = F.size("windows")
+    return (
+        F.when(count > 1, F.lit(config.both_shifts_label))
+        .when(count == 1, F.get("windows", F.lit(0)))
+        .otherwise(F.lit(config.no_shift_label))
     )
 
 
-def shift_assignment(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+def shift_assignment(tickets: TicketSource, config: DeskConfig = DEFAULT) -> DataFrame:
     """One row per distinct moderator value (NULL included): its shift label,
     ``'in both'``, a window label, or ``'Not found'``. The label holds for all
-    of the moderator's tickets whatever their hour.
-
-    Both the roster and the membership rule come from one distinct
-    (moderator, working hour) projection, so the tickets are read once.
-    """
-    active = _active_hours(tickets, config)
-    labels = _labels_from_members(_members_from_hours(active, config), config)
-    return (
-        active.select("moderator")
-        .distinct()
-        .join(labels, "moderator", "left")
-        .select("moderator", F.coalesce("label", F.lit(config.no_shift_label)).alias("shift"))
-    )
+    of the moderator's tickets whatever their hour. Tickets are read once."""
+    return _memberships(tickets, config).select("moderator", _label(config).alias("shift"))
 
 
 def label_tickets(tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
@@ -207,13 +201,15 @@ def _single_shift(assignment: DataFrame, config: DeskConfig) -> DataFrame:
     )
 
 
-def _window_cells(tickets: DataFrame, single: DataFrame, config: DeskConfig) -> DataFrame:
+def _window_cells(tickets: TicketSource, single: DataFrame, config: DeskConfig) -> DataFrame:
     """(moderator, shift, date, hour, n) for tickets started inside the
     moderator's own window; n is always at least 1."""
-    counts = tickets.where(F.col("moderator").isNotNull() & F.col("start_time").isNotNull()).groupBy(
-        "moderator", date_of("start_time").alias("work_date"), hour_of("start_time").alias("hour_of_start")
-    ).agg(F.count("*").alias("n"))
-    return counts.join(single, "moderator").where(
+    cells = (
+        counts.pickups(tickets, "moderator", "date", "hour")
+        .where(F.col("moderator").isNotNull() & F.col("date").isNotNull())
+        .toDF("moderator", "work_date", "hour_of_start", "n")
+    )
+    return cells.join(single, "moderator").where(
         F.col("hour_of_start").between(
             _window_bound(F.col("shift"), config, True), _window_bound(F.col("shift"), config, False)
         )
@@ -250,7 +246,7 @@ def shift_hour_grid(tickets: DataFrame, assignment: DataFrame, config: DeskConfi
     )
 
 
-def shift_throughput(tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+def shift_throughput(tickets: TicketSource, assignment: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
     """Daily and hourly output of single-shift moderators inside their window.
 
     Only (date, hour) cells with tickets count, as in the report: the mean
@@ -315,13 +311,7 @@ def weekly_shift_assignment(tickets: DataFrame, config: DeskConfig = DEFAULT) ->
         "start_time",
         F.date_sub(date_of("start_time"), F.weekday(date_of("start_time"))).alias("week_start"),
     )
-    labels = _labels_from_members(shift_members(starts, config, ["week_start"]), config, ["week_start"])
-    return (
-        starts.select("week_start", "moderator")
-        .distinct()
-        .join(labels, ["week_start", "moderator"], "left")
-        .select("week_start", "moderator", F.coalesce("label", F.lit(config.no_shift_label)).alias("shift"))
-    )
+    return _memberships(starts, config, ["week_start"]).select("week_start", "moderator", _label(config).alias("shift"))
 
 
 MICROS_PER_HOUR = 3_600_000_000

@@ -26,7 +26,9 @@ from deskmetrics.functions import (
     wait_micros,
 )
 from deskmetrics.operators.joins import join_null_safe
-from deskmetrics.operators.quantiles import exact_quantiles, series_quantiles
+from deskmetrics.operators.quantiles import counted_quantiles, exact_quantiles, series_quantiles
+from deskmetrics.plans import counts
+from deskmetrics.plans.counts import HANDLING, WAIT, TicketSource
 
 
 def _limit_micros(minutes: int) -> Column:
@@ -70,66 +72,71 @@ def duration_summary(
     return result
 
 
-def _moderator_team_shift(tickets: DataFrame, assignment: DataFrame, config: DeskConfig) -> DataFrame:
+def _moderator_team_shift(tickets: TicketSource, assignment: DataFrame, config: DeskConfig) -> DataFrame:
     """Distinct (moderator, team) pairs with the moderator's shift label."""
     return (
-        tickets.select("moderator", "team")
-        .distinct()
+        counts.pickups(tickets, "moderator", "team")
         .join(assignment, "moderator", "left")
         .select("moderator", "team", F.coalesce("shift", F.lit(config.no_shift_label)).alias("shift"))
     )
 
 
-# Series of the per-moderator summary: (value, row condition, quantiles).
-def _moderator_series(config: DeskConfig) -> dict[str, tuple[str, Column | None, dict[str, float]]]:
-    wh = F.col("wh")
-    return {
-        "wait": ("w", None, {"q1": 0.25, "med": 0.5, "q3": 0.75}),
-        "wait_wh": ("w", wh, {"med": 0.5}),
-        "wait_rep": ("w", F.col("rep"), {"med": 0.5}),
-        "handling": ("h", None, {"med": 0.5}),
-        "handling_wh": ("h", wh, {"med": 0.5}),
-    }
-
-
-HANDLING_SERIES = ("handling", "handling_wh")
-WAIT_SERIES = ("wait", "wait_wh", "wait_rep")
+# Series of the per-moderator summary: (measure, column of its ticket counts).
+MODERATOR_SERIES = {
+    "wait": (WAIT, "tickets"),
+    "wait_wh": (WAIT, "in_hours"),
+    "wait_rep": (WAIT, "recent"),
+    "handling": (HANDLING, "tickets"),
+    "handling_wh": (HANDLING, "in_hours"),
+}
+QUARTILES = {"q1": 0.25, "med": 0.5, "q3": 0.75}
+MEDIAN = {"med": 0.5}
 
 
 def moderator_duration_summary(
-    tickets: DataFrame, config: DeskConfig = DEFAULT, series: Sequence[str] = WAIT_SERIES + HANDLING_SERIES
+    tickets: TicketSource, config: DeskConfig = DEFAULT, measures: Sequence[str] = (WAIT, HANDLING)
 ) -> DataFrame:
-    """Per non-NULL moderator, over all their rows: row count, breaches of
-    both limits, and mean, maximum and quantiles (minutes) of the wait and
-    handling series. ``_wh`` keeps requests that arrived in working hours,
-    ``_rep`` pick-ups on or after ``config.moderator_cutoff``.
+    """Per non-NULL moderator, over all their rows: row count, breaches of the
+    limits, and mean, maximum and quantiles (minutes) of the wait and handling
+    series. ``_wh`` keeps requests that arrived in working hours, ``_rep``
+    pick-ups on or after ``config.moderator_cutoff``.
 
     ``wait_time_sla`` and ``handling_time_sla`` accept this table, so a
     report needing both computes every quantile once.
     """
-    rows = tickets.where(F.col("moderator").isNotNull()).select(
-        "moderator",
-        wait_micros().alias("w"),
-        handling_micros().alias("h"),
-        F.hour("request_time").between(config.first_working_hour, config.last_working_hour).alias("wh"),
-        (date_of("start_time") >= F.lit(config.moderator_cutoff)).alias("rep"),
-    )
-    chosen = {k: v for k, v in _moderator_series(config).items() if k in series}
-    return duration_summary(
-        rows,
-        ["moderator"],
-        {k: (v, cond) for k, (v, cond, _) in chosen.items()},
-        {k: q for k, (_, _, q) in chosen.items()},
-        extra_aggs=[
-            F.count("*").alias("tickets"),
-            F.count_if(F.col("w") > _limit_micros(config.wait_limit_minutes)).alias("wait_breaches"),
-            F.count_if(F.col("h") > _limit_micros(config.handling_limit_minutes)).alias("handling_breaches"),
-        ],
+    lengths = counts.durations(tickets, measures, config)
+    micros, chosen = F.col("micros"), {s: v for s, v in MODERATOR_SERIES.items() if v[0] in measures}
+    limits = {WAIT: config.wait_limit_minutes, HANDLING: config.handling_limit_minutes}
+
+    def of(measure: str, value: Column) -> Column:
+        return F.when(F.col("measure") == measure, value)
+
+    aggs = [F.sum(of(measures[0], F.col("tickets"))).alias("tickets")]
+    for measure in measures:
+        over = micros > _limit_micros(limits[measure])
+        aggs.append(F.coalesce(F.sum(of(measure, F.when(over, F.col("tickets")))), F.lit(0)).alias(f"{measure}_breaches"))
+    for s, (measure, column) in chosen.items():
+        known = F.when(micros.isNotNull(), F.col(column))
+        total = F.sum(of(measure, micros.cast("decimal(19,0)") * F.col(column).cast("decimal(19,0)"))).cast("double")
+        mean = F.try_divide(total, F.sum(of(measure, known)).cast("double"))
+        aggs.append(micros_to_minutes(mean).alias(f"{s}_avg"))
+        aggs.append(micros_to_minutes(F.max(of(measure, F.when(F.col(column) > 0, micros)))).alias(f"{s}_max"))
+    stats = lengths.groupBy("moderator").agg(*aggs)
+
+    columns = {"tickets": QUARTILES, "in_hours": MEDIAN, "recent": MEDIAN}
+    found = counted_quantiles(lengths, ["moderator", "measure"], "micros", columns)
+    quantiles = found.groupBy("moderator").agg(
+        *[
+            micros_to_minutes(F.max(of(measure, F.col(f"{column}_{q}")))).alias(f"{s}_{q}")
+            for s, (measure, column) in chosen.items()
+            for q in columns[column]
+        ]
     )
+    return stats.join(quantiles, "moderator", "left")
 
 
 def handling_time_sla(
-    tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT, summary: DataFrame | None = None
+    tickets: TicketSource, assignment: DataFrame, config: DeskConfig = DEFAULT, summary: DataFrame | None = None
 ) -> DataFrame:
     """One row per distinct (moderator, team, shift); handling statistics per
     moderator across all their rows. The breach share counts rows with a NULL
@@ -137,7 +144,7 @@ def handling_time_sla(
     ``_wh`` figures keep requests that arrived in working hours. The NULL
     moderator's statistics are all NULL."""
     if summary is None:
-        summary = moderator_duration_summary(tickets, config, HANDLING_SERIES)
+        summary = moderator_duration_summary(tickets, config, [HANDLING])
     keys = _moderator_team_shift(tickets, assignment, config)
     return keys.join(summary, "moderator", "left").select(
         "moderator",
@@ -157,13 +164,13 @@ def handling_time_sla(
 
 
 def wait_time_sla(
-    tickets: DataFrame, assignment: DataFrame, config: DeskConfig = DEFAULT, summary: DataFrame | None = None
+    tickets: TicketSource, assignment: DataFrame, config: DeskConfig = DEFAULT, summary: DataFrame | None = None
 ) -> DataFrame:
     """As ``handling_time_sla`` for the wait from arrival to pick-up, with
     quartiles, a working-hours series and a representative series of tickets
     picked up on or after ``config.moderator_cutoff``. Negative waits are kept."""
     if summary is None:
-        summary = moderator_duration_summary(tickets, config, WAIT_SERIES)
+        summary = moderator_duration_summary(tickets, config, [WAIT])
     keys = _moderator_team_shift(tickets, assignment, config)
     return keys.join(summary, "moderator", "left").select(
         "moderator",

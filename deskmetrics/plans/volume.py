@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
 from deskmetrics.functions import date_of, hour_of, minutes_between, pct, slot_of_hour
+from deskmetrics.plans import counts
+from deskmetrics.plans.counts import TicketSource
 
 
 
@@ -43,10 +45,8 @@ def duplicate_id_audit(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _requests_per_day(tickets: DataFrame) -> DataFrame:
-    return tickets.groupBy(date_of("request_time").alias("date"), F.col("team")).agg(
-        F.count("*").alias("num_of_req")
-    )
+def _requests_per_day(tickets: TicketSource) -> DataFrame:
+    return counts.arrivals(tickets, "date", "team").withColumnRenamed("tickets", "num_of_req")
 
 
 def _handled_per_day(tickets: DataFrame, on: str, config: DeskConfig) -> DataFrame:
@@ -57,7 +57,7 @@ def _handled_per_day(tickets: DataFrame, on: str, config: DeskConfig) -> DataFra
     )
 
 
-def daily_volume(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+def daily_volume(tickets: TicketSource, config: DeskConfig = DEFAULT) -> DataFrame:
     """Requests per (request date, team) beside pick-ups per (start date, team),
     paired on the date alone, as the desk's first report sheet shows them.
 
@@ -67,7 +67,12 @@ def daily_volume(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
     within a team.
     """
     req = _requests_per_day(tickets)
-    solved = _handled_per_day(tickets, "start_time", config)
+    solved = (
+        counts.pickups(tickets, "moderator", "date", "team")
+        .where(F.col("moderator").isNotNull() & F.col("team").isin(*config.teams))
+        .groupBy(F.col("date").alias("s_date"), F.col("team").alias("s_team"))
+        .agg(F.sum("tickets").alias("s_count"))
+    )
     return (
         req.join(solved, req["date"] == solved["s_date"], "left")
         .select(

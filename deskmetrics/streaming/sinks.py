@@ -25,8 +25,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"{BATCH_COLUMN}={batch_id}"))
+def write_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(os.path.join(root, f"{BATCH_COLUMN}={batch_id}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

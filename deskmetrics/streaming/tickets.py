@@ -31,8 +31,18 @@ from pyspark.sql.types import (
 )
 
 from deskmetrics.config import DEFAULT, DeskConfig
-from deskmetrics.functions import date_of, handling_micros, micros_between, micros_to_minutes, wait_micros
+from deskmetrics.functions import (
+    date_of,
+    handling_micros,
+    micros_between,
+    micros_to_minutes,
+    record_digest,
+    wait_micros,
+)
+from deskmetrics.plans.bundle import current_manifest, write_report_bundle
+from deskmetrics.plans.counts import DeskCounts, added_up, count_tickets
 from deskmetrics.sources.tables import TICKET_SCHEMA, ticket_stream
+from deskmetrics.storage import OwnFolders
 from deskmetrics.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
 
 TICKET_COLUMNS = [f.name for f in TICKET_SCHEMA.fields]
@@ -42,7 +52,7 @@ HOUR_MICROS = 3_600_000_000
 def _paths(out_root: str) -> dict[str, str]:
     return {
         name: os.path.join(out_root, name)
-        for name in ("_checkpoint", "_checkpoint_late", "tickets", "quarantine", "changes", "late", "alerts", "reports")
+        for name in ("_checkpoint", "_checkpoint_late", "tickets", "quarantine", "changes", "late", "closed", "alerts", "counts", "reports")
     }
 
 
@@ -82,10 +92,10 @@ def run_late_ticket_quarantine(
 def run_ticket_dedup(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass every distinct record once (all columns equal, NULLs equal, is a
     copy) to ``<out>/tickets``; double-exported copies are dropped whatever
-    batch they arrive in."""
+    batch they arrive in. The state keeps a 32-byte digest per record."""
     p = _paths(out_root)
-    stream = ticket_stream(spark, source, max_files_per_trigger).dropDuplicates(TICKET_COLUMNS)
-    run_available(stream, lambda b, i: write_batch(b, p["tickets"], i), p["_checkpoint"])
+    records = ticket_stream(spark, source, max_files_per_trigger).withColumn("record", record_digest(*TICKET_COLUMNS))
+    run_available(records.dropDuplicates(["record"]).drop("record"), lambda b, i: write_batch(b, p["tickets"], i), p["_checkpoint"])
     return read_batches(spark, p["tickets"], TICKET_SCHEMA).drop("batch_id")
 
 
@@ -164,15 +174,19 @@ def run_moderator_hourly_load(
 
 
 ARRIVALS = (("team", StringType()), ("window_start", TimestampNTZType()), ("arrivals", LongType()))
+ARRIVAL_SCHEMA = _struct(*ARRIVALS)
 ARRIVAL_CHANGES = _struct(*ARRIVALS, ("last_loaded", TimestampNTZType()))
+HOUR_KEYS = ["team", "window_start"]
 
 
 def _arrival_rows(tickets: DataFrame, close_after_hours: int, config: DeskConfig) -> DataFrame:
-    rows = tickets.where(F.col("request_time").isNotNull() & F.col("team").isin(*config.teams)).withColumn(
-        "window_start", F.window("request_time", "1 hour").start
-    )
+    """All records with their hour, whether they count (``_counts``) and whether
+    they would but came after the hour had closed (``_late``)."""
+    rows = tickets.withColumn("window_start", F.window("request_time", "1 hour").start)
     closes_at = F.timestamp_add("HOUR", F.lit(close_after_hours + 1), F.col("window_start"))
-    return rows.withColumn("_late", F.col("loaded_at") > closes_at)
+    wanted = F.coalesce(F.col("request_time").isNotNull() & F.col("team").isin(*config.teams), F.lit(False))
+    late = F.coalesce(F.col("loaded_at") > closes_at, F.lit(False))
+    return rows.withColumns({"_counts": wanted & ~late, "_late": wanted & late})
 
 
 def run_hourly_arrivals(
@@ -184,31 +198,43 @@ def run_hourly_arrivals(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Arrivals per clock hour and team. An hour closes ``close_after_hours``
-    after it ends; a record loaded after its hour closed is not counted and is
-    written to ``<out>/late`` instead. Lateness is decided from the record's
-    own timestamps, so counts do not depend on how records are batched. Once an
-    hour has closed, its final count is written to ``<out>/closed``, once."""
+    after it ends, judged by the latest ``loaded_at`` of any record read; a record
+    loaded after its hour closed is not counted and is written to ``<out>/late``
+    instead. Lateness is decided from the record's own timestamps, so counts do not
+    depend on how records are batched.
+
+    Once an hour has closed, its count is written to ``<out>/closed``. A record that
+    was loaded in time may still be read later; the new count then follows there.
+    ``read_closed_hours`` gives the newest count of each closed hour.
+    """
     p = _paths(out_root)
     rows = _arrival_rows(ticket_stream(spark, source, max_files_per_trigger), close_after_hours, config)
-    late = rows.where("_late").drop("_late", "window_start")
+    late = rows.where("_late").drop("_late", "_counts", "window_start")
     run_available(late, lambda b, i: write_batch(b, p["late"], i), p["_checkpoint_late"])
-    counts = rows.where(~F.col("_late")).groupBy("team", "window_start").agg(
-        F.count("*").alias("arrivals"), F.max("loaded_at").alias("last_loaded")
+    # Records that don't count share one group without a team: they move the clock.
+    counts = rows.groupBy(*[F.when(F.col("_counts"), F.col(k)).alias(k) for k in HOUR_KEYS]).agg(
+        F.count_if("_counts").alias("arrivals"), F.max("loaded_at").alias("last_loaded")
     )
     run_available(counts, lambda b, i: write_batch(b, p["changes"], i), p["_checkpoint"], output_mode="update")
-    arrivals = latest_per_key(read_batches(spark, p["changes"], ARRIVAL_CHANGES), ["team", "window_start"])
-    emitted = read_batches(spark, os.path.join(out_root, "closed"), _struct(*ARRIVALS))
-    closed = closed_hours(arrivals, close_after_hours).join(emitted, ["team", "window_start"], "left_anti")
-    write_batch(closed, os.path.join(out_root, "closed"), (emitted.agg(F.max("batch_id")).first()[0] or 0) + 1)
-    return arrivals.drop("last_loaded")
+    hours = latest_per_key(read_batches(spark, p["changes"], ARRIVAL_CHANGES), HOUR_KEYS)
+    written = read_batches(spark, p["closed"], ARRIVAL_SCHEMA)
+    known = latest_per_key(written, HOUR_KEYS)
+    news = closed_hours(hours, close_after_hours).join(known, [*HOUR_KEYS, "arrivals"], "left_anti")
+    write_batch(news, p["closed"], (written.agg(F.max("batch_id")).first()[0] or 0) + 1)
+    return hours.where(F.col("team").isNotNull()).drop("last_loaded")
 
 
-def closed_hours(arrivals: DataFrame, close_after_hours: int = 72) -> DataFrame:
+def closed_hours(hours: DataFrame, close_after_hours: int = 72) -> DataFrame:
     """The arrival counts of hours that have closed, judged by the latest
-    ``last_loaded`` so far: these counts are final."""
-    now = arrivals.agg(F.max("last_loaded").alias("now"))
+    ``last_loaded`` so far."""
+    now = hours.select(F.max("last_loaded")).scalar()
     closes_at = F.timestamp_add("HOUR", F.lit(close_after_hours + 1), F.col("window_start"))
-    return arrivals.join(F.broadcast(now), closes_at < F.col("now")).select("team", "window_start", "arrivals")
+    return hours.where(F.col("team").isNotNull() & (closes_at < now)).select(*HOUR_KEYS, "arrivals")
+
+
+def read_closed_hours(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest count of every closed hour that ``run_hourly_arrivals`` wrote."""
+    return latest_per_key(read_batches(spark, _paths(out_root)["closed"], ARRIVAL_SCHEMA), HOUR_KEYS)
 
 
 # Alerts ---------------------------------------------------------------------------
@@ -312,17 +338,28 @@ def run_report_refresh(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the eight desk reports in ``<out>/reports`` equal to the report
-    bundle over every record received so far: each batch is appended to
-    ``<out>/tickets`` and the reports are rewritten from that table. Returns
-    the manifest of the last refresh."""
-    from deskmetrics.plans.bundle import current_manifest, write_report_bundle
+    bundle over every record received so far.
 
+    A batch is counted by itself and added to the counts of all earlier ones,
+    which are kept in ``<out>/counts``; earlier tickets are never read again. Counts
+    and reports of the newest two batches stay, so that a replayed batch finds the
+    counts it builds on. Returns the manifest of the last refresh.
+    """
     p = _paths(out_root)
+    own_runs, own_counts = OwnFolders(spark, keep=2), OwnFolders(spark, keep=2 * len(DeskCounts.KEYS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, p["tickets"], batch_id)
-        received = read_batches(spark, p["tickets"], TICKET_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        write_report_bundle(received, excluded, p["reports"], config)
+        fresh, totals = count_tickets(batch, config), {}
+        for name, table in fresh.tables().items():
+            folder = os.path.join(p["counts"], name)
+            earlier = read_batches(spark, folder, table.schema).where(F.col("batch_id") == batch_id - 1)
+            totals[name] = earlier.drop("batch_id").union(table)
+        for name, table in added_up(DeskCounts(**totals)).tables().items():
+            folder = os.path.join(p["counts"], name)
+            write_batch(table, folder, batch_id)
+            own_counts.add(os.path.join(folder, f"batch_id={batch_id}"))
+            totals[name] = spark.read.schema(table.schema).parquet(os.path.join(folder, f"batch_id={batch_id}"))
+        write_report_bundle(DeskCounts(**totals), excluded, p["reports"], config, own_runs=own_runs)
 
     run_available(ticket_stream(spark, source, max_files_per_trigger), on_batch, p["_checkpoint"])
     return current_manifest(spark, p["reports"])

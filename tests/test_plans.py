@@ -49,6 +49,20 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
         assert "subject" not in schema and "channel" not in schema
 
 
+@pytest.mark.parametrize("name", ["wait_time_sla", "handling_time_sla", "moderator_scorecard", "representative_scorecard"])
+def test_reports_per_moderator_are_built_on_counts(spark, tables, name):
+    plan = formatted_plan(getattr(jobs, name)(spark, tables))
+    assert "moderator_counts" in plan and "tickets.parquet" not in plan
+
+
+def test_shift_labels_read_tickets_once(spark, tables):
+    df = jobs.shift_assignment(spark, tables)
+    df.collect()
+    # The hours that anyone staffed come from the same shuffled rows as the roster.
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert "ReusedExchange" in final[0]
+
+
 def test_hourly_profile_reads_tickets_once(spark, tables):
     plan = formatted_plan(jobs.hourly_profile(spark, tables))
     scans = set(re.findall(r"Scan parquet.*?\n.*?Location: .*?\[(.*?)\]", plan))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from datetime import timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,8 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics import jobs
-from deskmetrics.plans import reference_sql
-from deskmetrics.sources.tables import read_excluded_moderators
+from deskmetrics.plans import bundle, reference_sql
+from deskmetrics.sources.tables import read_excluded_moderators, read_sheet_cells, read_tickets
+from deskmetrics.sources.workbook import workbook_rows
 from deskmetrics.streaming import tickets as streams
 from deskmetrics.streaming import workbooks
 from tests.helpers import assert_same_rows, duck_connection, duck_result, spark_result
@@ -72,8 +74,20 @@ def test_stream_after_restart_equals_whole_table(spark, odd, name):
 
 def test_report_refresh_after_restart(spark, odd):
     excluded = read_excluded_moderators(spark, odd)
-    got = run_twice(spark, odd, lambda s, src, out: streams.run_report_refresh(s, src, excluded, out, max_files_per_trigger=3))
+    outs = []
+
+    def refresh(s, src, out):
+        outs.append(out)
+        return streams.run_report_refresh(s, src, excluded, out, max_files_per_trigger=1)
+
+    got = run_twice(spark, odd, refresh)
     assert_same_rows(spark_result(got), spark_result(jobs.report_bundle(spark, odd)))
+    reports = os.path.join(outs[-1], "reports")
+    for name in bundle.REPORTS:
+        written = bundle.read_report(spark, reports, name)
+        assert_same_rows(spark_result(written), spark_result(getattr(jobs, name)(spark, odd)))
+    # Each of the two runs keeps the reports of its newest two batches.
+    assert len([d for d in os.listdir(reports) if d.startswith("run=")]) == 4
 
 
 def test_late_rows_of_hourly_arrivals_are_written(spark, odd):
@@ -109,6 +123,12 @@ def test_workbooks_are_ingested_once(spark, odd):
     got = workbooks.run_incremental_ingest(spark, landing, out, max_files_per_trigger=1)
     expected = duck_result(duck_connection(odd), reference_sql("workbook_ingest"))
     assert_same_rows(spark_result(got), expected)
+    assert_same_quarantine(spark, odd, out)
+
+
+def assert_same_quarantine(spark, odd, out):
+    _, rejected = workbook_rows(read_sheet_cells(spark, odd))
+    assert_same_rows(spark_result(workbooks.quarantined_rows(spark, out)), spark_result(rejected))
 
 
 def test_a_workbook_in_two_parts_ends_complete(spark, odd):
@@ -123,3 +143,29 @@ def test_a_workbook_in_two_parts_ends_complete(spark, odd):
         got = workbooks.run_incremental_ingest(spark, landing, out)
     expected = duck_result(duck_connection(odd), reference_sql("workbook_ingest"))
     assert_same_rows(spark_result(got), expected)
+    assert_same_quarantine(spark, odd, out)
+
+
+def test_closed_hours_are_corrected_by_late_deliveries(spark, odd):
+    outs = []
+
+    def arrivals(s, src, out):
+        outs.append(out)
+        return streams.run_hourly_arrivals(s, src, out, max_files_per_trigger=2)
+
+    counted = {(r["team"], r["window_start"]): r["arrivals"] for r in run_twice(spark, odd, arrivals).collect()}
+    closed = streams.read_closed_hours(spark, outs[-1]).collect()
+    last_loaded = spark.read.parquet(os.path.join(odd, "tickets.parquet")).agg(F.max("loaded_at")).first()[0]
+    expected = {k: n for k, n in counted.items() if k[1] + timedelta(hours=73) < last_loaded}
+    assert {(r["team"], r["window_start"]): r["arrivals"] for r in closed} == expected
+    batches = spark.read.parquet(os.path.join(outs[-1], "closed"))
+    assert batches.count() > len(expected)  # some counts grew after their hour had closed
+
+
+def test_on_time_records_are_kept(spark, odd):
+    out = tempfile.mkdtemp(prefix="deskmetrics-stream-")
+    streams.run_late_ticket_quarantine(spark, os.path.join(odd, "tickets.parquet"), out)
+    tickets = read_tickets(spark, odd)
+    on_time = tickets.where("loaded_at <= request_time + INTERVAL 48 HOURS")
+    written = spark.read.parquet(os.path.join(out, "tickets")).select(*tickets.columns)
+    assert_same_rows(spark_result(written), spark_result(on_time))
