@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import approx, audits, bundle, forecast, hourly, scorecard, shifts, sla, volume
+from deskmetrics.plans import approx, audits, bundle, forecast, hourly, queueing, scorecard, shifts, sla, volume
 from deskmetrics.plans.counts import HANDLING, WAIT, DeskCounts, count_tickets, stored_counts
 from deskmetrics.session import fresh_dir, job_dir
 from deskmetrics.sources import workbook
@@ -58,6 +58,10 @@ def daily_volume_finished(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume.daily_volume_finished(_tickets(spark, tables_dir))
 
 
+def request_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volume.request_count_revisions(_tickets(spark, tables_dir))
+
+
 def unassigned_tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume.unassigned_tickets_by_day(_tickets(spark, tables_dir))
 
@@ -288,6 +292,30 @@ def multi_team_moderators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def clean_ticket_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A ticket table that reports can rely on, written as ``tickets`` to a new run
+    folder and returned; tickets with impossible times go to ``quarantine`` there,
+    with the reason."""
+    out = fresh_dir(spark, "clean_ticket_table")
+    checked = os.path.join(out, "_checked")
+    audits.checked_tickets(_tickets(spark, tables_dir)).write.parquet(checked)
+    rows = spark.read.parquet(checked)
+    rows.where("reason IS NOT NULL").write.parquet(os.path.join(out, "quarantine"))
+    rows.where("reason IS NULL").drop("reason").write.parquet(os.path.join(out, "tickets"))
+    return spark.read.parquet(os.path.join(out, "tickets"))
+
+
+# Queueing ----------------------------------------------------------------------
+
+
+def waits_in_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queueing.waits_in_arrival_order(_tickets(spark, tables_dir))
+
+
+def moderator_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queueing.moderator_idle_gaps(_tickets(spark, tables_dir))
+
+
 # Workbook ingest -------------------------------------------------------------------
 
 

@@ -180,3 +180,30 @@ def reopen_rate_by_team(tickets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"), F.count_if("reopened").alias("reopened_requests"))
         .withColumn("reopen_pct", F.col("reopened_requests").cast("double") * 100.0 / F.col("requests").cast("double"))
     )
+
+
+# Spellings of the team names, apart from letter case and outer white space.
+TEAM_SPELLINGS = {"retail": "retail", "wholesale": "wholesale", "гурт": "wholesale"}
+
+
+def _repaired_team() -> Column:
+    plain = F.lower(F.regexp_replace("team", r"(?U)^\s+|\s+$", ""))
+    repaired = F.lit(None)
+    for spelling, team in TEAM_SPELLINGS.items():
+        repaired = F.when(plain == spelling, F.lit(team)).otherwise(repaired)
+    return F.coalesce(repaired, "team")
+
+
+def checked_tickets(tickets: DataFrame) -> DataFrame:
+    """Each distinct ticket once, with the spelling of its team repaired, and
+    ``reason``: which of its steps come before an earlier one, NULL if none do.
+
+    Missing times are no fault, nor are equal ones. Teams of other names stay as
+    stored, NULL included. Checking the result again changes nothing.
+    """
+    rows = distinct_rows(tickets.withColumn("team", _repaired_team())).drop("copies")
+    faults = [
+        F.when(F.col(f"{later}_time") < F.col(f"{earlier}_time"), F.lit(f"{later} before {earlier}"))
+        for earlier, later in (("request", "start"), ("start", "finish"), ("request", "finish"))
+    ]
+    return rows.withColumn("reason", F.nullif(F.concat_ws(", ", *faults), F.lit("")))

@@ -280,3 +280,23 @@ def hourly_staffing_ratio(tickets: DataFrame, config: DeskConfig = DEFAULT) -> D
             ),
         )
     )
+
+
+def request_count_revisions(tickets: DataFrame) -> DataFrame:
+    """How the request count of each date and team grew with every day of loading:
+    the requests that came new, all known by then, and their share of those ever
+    loaded. A report run at the end of ``load_date`` would have shown
+    ``known_requests``; load dates that brought nothing have no row.
+
+    Rows without a request time are left out; the NULL team is a team and copies
+    count each. The running sum goes over counted rows, one per load date.
+    """
+    new = (
+        tickets.where(F.col("request_time").isNotNull())
+        .groupBy(date_of("request_time").alias("date"), "team", date_of("loaded_at").alias("load_date"))
+        .agg(F.count("*").alias("new_requests"))
+    )
+    ever = Window.partitionBy("date", "team")
+    return new.withColumn("known_requests", F.sum("new_requests").over(ever.orderBy("load_date"))).withColumn(
+        "known_share", F.col("known_requests") / F.sum("new_requests").over(ever)
+    )
