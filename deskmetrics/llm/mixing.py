@@ -3,14 +3,16 @@
 A document belongs to every domain to some degree: a classifier trained on
 labelled rows gives its shares. Each document gets a rate, the number of times
 it is read on average, such that the expected tokens per domain meet the
-targets. The rates are the nearest ones to reading everything once, found by
-projected gradient steps; a step needs only one sum per domain from the data.
+targets. The rates are the nearest ones, in least squares, to reading everything
+once: gradient steps scaled by the curvature, each projected onto the allowed
+rates. A step needs only a few sums from the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+import warnings
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,12 @@ from deskmetrics.llm.text_features import Classifier, fit, trigram_shares
 from deskmetrics.llm.words import slices
 
 LABELLED_ROWS = 6_000
-ROUNDS = 60
+MOST_READS = 100.0
 CLOSE_ENOUGH = 0.001
-GROWN = 1.05  # a mix this much larger than asked for chases a target out of reach
+# Steps end far earlier, when the targets are met or nothing improves.
+MOST_STEPS = 200
+# Keeps the search finite when targets are out of reach.
+DAMPING = 1e-9
 
 
 def train_domains(labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> Classifier:
@@ -66,17 +71,28 @@ def _shares(model: Classifier, column: pa.Array) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class Mix:
-    """How to turn domain shares into rates: the gradient steps that were taken."""
+    """Turns domain shares into rates between ``least`` and ``most``.
+
+    ``reached`` has the share of each domain in the mix. ``wanted`` is false for
+    domains whose target is out of reach; the others keep their proportions.
+    """
 
     least: float
     most: float
-    steps: list[np.ndarray] = field(default_factory=list)
+    weights: np.ndarray
+    wanted: np.ndarray
+    slopes: np.ndarray
+    reached: np.ndarray
+
+    def excess(self, shares: np.ndarray) -> np.ndarray:
+        """Per document how far each domain's share lies above its target, and 1,
+        which stands for its size."""
+        wanted = np.where(self.wanted, shares, 0.0)
+        target = np.where(self.wanted, self.weights, 0.0) / self.weights[self.wanted].sum()
+        return np.column_stack([wanted - wanted.sum(1, keepdims=True) * target, np.ones(len(shares))])
 
     def rates(self, shares: np.ndarray) -> np.ndarray:
-        rate = np.ones(len(shares))
-        for step in self.steps:
-            rate = np.clip(rate + shares @ step, self.least, self.most)
-        return rate
+        return np.clip(1 + self.excess(shares) @ self.slopes, self.least, self.most)
 
 
 def domain_shares(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -91,55 +107,105 @@ def domain_shares(docs: DataFrame, model: Classifier) -> DataFrame:
     return texts(docs).mapInArrow(score, "doc_id long, n_tokens long, shares array<double>")
 
 
-def _totals(scored: DataFrame, mix: Mix, domains: int) -> np.ndarray:
-    """Expected tokens of each domain under the mix's rates."""
+def _summed(groups: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray], length: int) -> np.ndarray:
+    """The sum over all groups of documents of ``of(shares, tokens)``."""
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(domains)
+        total = np.zeros(length)
         for batch in batches:
             if len(batch):
-                shares = np.stack(batch["shares"])
-                total += (mix.rates(shares) * batch["n_tokens"].to_numpy()) @ shares
-        yield pd.DataFrame({"domain": range(domains), "tokens": total})
+                total += of(np.stack(batch["shares"]), batch["n_tokens"].to_numpy(float)).ravel()
+        yield pd.DataFrame({"place": range(length), "value": total})
+
+    sums = groups.select("shares", "n_tokens").mapInPandas(add, "place int, value double").groupBy("place")
+    total = np.zeros(length)
+    for row in sums.agg(F.sum("value").alias("value")).collect():
+        total[row["place"]] = row["value"]
+    return total
 
-    sums = scored.select("n_tokens", "shares").mapInPandas(add, "domain int, tokens double")
-    found = {r["domain"]: r["tokens"] for r in sums.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
-    return np.array([found.get(k, 0.0) for k in range(domains)])
 
+def _fit_slopes(groups: DataFrame, mix: Mix, size: float) -> None:
+    """Set the slopes and reached shares that meet the wanted targets as nearly as
+    the allowed rates permit.
 
-def find_mix(scored: DataFrame, weights: list[float], least: float = 0.0, most: float = np.inf) -> Mix:
+    The rates follow from one slope per domain, so the search has as many unknowns
+    as there are domains. Each pass over the groups tries several lengths of one
+    step and returns all that the next step needs.
+    """
+    unknowns = len(mix.weights) + 1
+    # With a least rate above 0 the mix may have to grow: its size is then free.
+    free_size = mix.least > 0
+    aim = np.append(np.zeros(unknowns - 1), 0.0 if free_size else 1.0)
+    lengths = 4.0 ** -np.arange(16)
+    step, best = np.zeros(unknowns), np.inf
+
+    for _ in range(MOST_STEPS):
+        tried = mix.slopes + lengths[:, None] * step
+
+        def measure(shares: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+            excess, n = mix.excess(shares), tokens / size
+            if free_size:
+                excess[:, -1] = 0
+            rows = []
+            for slopes in tried:
+                free = 1 + excess @ slopes
+                rate = np.clip(free, mix.least, mix.most)
+                inside = n * (free == rate)
+                cost = n @ (rate * free - rate**2 / 2)
+                curvature = (excess * inside[:, None]).T @ excess
+                most = n @ np.where(free > 1, mix.most * (free - 1), mix.least * (free - 1))
+                rows.append(np.concatenate([[cost, most], (n * rate) @ excess, curvature.ravel(), (n * rate) @ shares]))
+            return np.stack(rows)
+
+        found = _summed(groups, measure, len(lengths) * (1 + 2 * unknowns + unknowns**2)).reshape(len(lengths), -1)
+        costs = found[:, 0] - tried @ aim + DAMPING / 2 * (tried**2).sum(1)
+        chosen = int(np.argmin(costs))
+        if costs[chosen] >= best - 1e-15 * abs(best):
+            return
+        best, mix.slopes = costs[chosen], tried[chosen]
+        (_, most), pull, curvature, total = np.split(found[chosen], np.cumsum([2, unknowns, unknowns**2]))
+        mix.reached = total / max(total.sum(), 1e-300)
+        pull = pull - aim
+        # If no allowed rates come up to the aim along the slopes, none can meet it.
+        if np.abs(pull).max() <= CLOSE_ENOUGH / 10 * total.sum() or most < mix.slopes @ aim - 1e-9:
+            return
+        curvature = curvature.reshape(unknowns, unknowns) + DAMPING * np.eye(unknowns)
+        step = -np.linalg.solve(curvature, pull + DAMPING * mix.slopes)
+
+
+def find_mix(scored: DataFrame, weights: list[float], least: float = 0.0, most: float = MOST_READS) -> Mix:
     """Rates between ``least`` and ``most`` whose domain totals meet the weights.
 
-    The whole mix is as large as the input, or, where ``least`` forbids that,
-    as large as it must be. Targets out of reach of the bounds are met as nearly
-    as these allow. A domain of which the documents hold only traces is left out,
-    and the others share its part: repeating those documents would mostly add
-    tokens of other domains. Documents with equal shares are added up first; every step
-    then reads those sums only.
+    The whole mix is as large as the input, or, where ``least`` is above 0, as
+    large as it must be. If the targets cannot all be met with these rates, the
+    domain furthest below its target is given up, and the others keep their
+    proportions: see ``Mix``. Documents with equal shares are added up first; every
+    step then reads those sums only.
     """
-    scored = stored(scored.groupBy("shares").agg(F.sum("n_tokens").alias("n_tokens")), "share-groups")
-    mix = Mix(least, most)
-    start = _totals(scored, mix, len(weights))
-    if not start.sum():
-        return mix
-    wanted = np.ones(len(weights), bool)
+    groups = stored(
+        scored.where(F.col("n_tokens") > 0).groupBy("shares").agg(F.sum("n_tokens").alias("n_tokens")), "share-groups"
+    )
+    count = len(weights)
+    weights = np.array(weights, float) / np.sum(weights)
+    start = _summed(groups, lambda shares, tokens: tokens @ shares, count)
+    wanted = weights > 0
     while True:
-        share = np.where(wanted, weights, 0.0) / np.sum(weights, where=wanted)
-        size = start.sum()
-        if least > 0:
-            size = max(size, max(least * s / w for s, w in zip(start, share) if w > 0))
-        target, now = share * size, start
-        for _ in range(ROUNDS):
-            missing = np.where(wanted, target - now, 0)
-            if np.abs(missing).max() <= CLOSE_ENOUGH * size:
-                break
-            # Scaled by the domain's own size, a full step never overshoots.
-            mix.steps.append(missing / np.maximum(start, 1e-6 * size))
-            now = _totals(scored, mix, len(weights))
-        if now.sum() <= GROWN * size or np.count_nonzero(share) < 2:
+        mix = Mix(least, most, weights, wanted.copy(), np.zeros(count + 1), start / max(1.0, start.sum()))
+        if not start.sum():
             return mix
-        wanted[np.argmin(np.divide(now, target, out=np.full(len(now), np.inf), where=target > 0))] = False
-        mix = Mix(least, most)
+        _fit_slopes(groups, mix, start.sum())
+        held = mix.reached[wanted].sum()
+        if held and np.abs(mix.reached / held - weights / weights[wanted].sum())[wanted].max() <= CLOSE_ENOUGH:
+            return mix
+        if wanted.sum() == 1:
+            return mix
+        wanted[np.argmin(np.where(wanted, mix.reached / np.maximum(weights, 1e-300), np.inf))] = False
+
+
+def _warn_of_missed_targets(mix: Mix, targets: Mapping[str, float]) -> None:
+    for domain, weight, wanted, reached in zip(targets, mix.weights, mix.wanted, mix.reached):
+        if weight > 0 and not wanted:
+            warnings.warn(f"{domain!r} is out of reach: {reached:.2%} of the tokens instead of {weight:.2%}", stacklevel=3)
 
 
 def copies(rate: Column, key: Column) -> Column:
@@ -152,10 +218,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     """``doc_id``, ``n_tokens``, ``shares`` (in the order of ``targets``), ``rate`` and ``copies``.
 
     ``labelled`` has ``text`` and ``domain``. Texts that are NULL or empty have
-    no tokens; they keep the rate their default shares give.
+    no tokens; they keep the rate their default shares give. Repeated rows are
+    rated each. A warning names every domain whose target is out of reach.
     """
     scored = stored(domain_shares(docs, train_domains(labelled, list(targets))), "shares")
     mix = find_mix(scored, list(targets.values()))
+    _warn_of_missed_targets(mix, targets)
 
     @F.pandas_udf(DoubleType())
     def rate(shares: pd.Series) -> pd.Series:
@@ -168,9 +236,11 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     """``docs`` with rows repeated so that the domains meet their targets.
 
     Every row stays at least once: short domains are repeated, none is thinned.
+    A warning names every domain whose target is out of reach.
     """
     model = train_domains(labelled, list(targets))
     mix = find_mix(stored(domain_shares(docs, model), "shares"), list(targets.values()), least=1.0)
+    _warn_of_missed_targets(mix, targets)
 
     @F.pandas_udf(DoubleType())
     def rate(text: pd.Series) -> pd.Series:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from deskmetrics.llm import mixing
 
@@ -48,6 +49,27 @@ def test_a_domain_with_only_traces_does_not_swell_the_mix(spark):
     assert np.allclose(total, [0.647, 0.0, 0.176, 0.176], atol=0.005)
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_scarce_domains_told_apart_softly_reach_their_targets(spark, least):
+    # 2 % and 0.5 % of the tokens, which the classifier gives 70 % to the right domain.
+    groups = [
+        ([0.97, 0.01, 0.01, 0.01], 7000),
+        ([0.1, 0.7, 0.1, 0.1], 200),
+        ([0.1, 0.1, 0.7, 0.1], 50),
+        ([0.05, 0.0, 0.05, 0.9], 2750),
+    ]
+    total = reached(spark, groups, least)
+    assert np.allclose(total / total.sum(), [0.55, 0.15, 0.15, 0.15], atol=0.0015)
+
+
+def test_a_target_out_of_reach_is_reported(spark):
+    docs = made_up_documents(spark)
+    with pytest.warns(UserWarning, match="'fr' is out of reach: 0.0.% of the tokens instead of 20.00%"):
+        rows = mixing.mixing_rates(docs, docs, {"en": 0.4, "de": 0.4, "fr": 0.2}).collect()
+    total = sum(np.array(r["shares"]) * r["rate"] * r["n_tokens"] for r in rows)
+    assert np.allclose(total / total.sum(), [0.5, 0.5, 0.0], atol=0.005)
+
+
 def test_repeating_rows_keeps_every_document(spark):
     docs = made_up_documents(spark).withColumnRenamed("domain", "shares")
     labelled = docs.withColumnRenamed("shares", "domain")
