@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from deskmetrics.llm.components import connected_components
+from deskmetrics.llm.key_map import map_keys
 from deskmetrics.llm.tables import stored, texts
 from deskmetrics.llm.words import mix, slices, windows
 
@@ -37,7 +38,6 @@ MANTISSA_BITS = 10
 WORTH_READING = 0.55
 BLOCK = 256
 BLOCK_SHINGLES = 1 << 18
-WANTED_BITS = 1 << 23  # of the map that tells tasks which texts to read in full
 _BUCKET_SHIFT = np.uint64(64 - 7)
 # For each bucket, the order in which an empty one looks for a filled one.
 _BORROW = np.argsort(mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
@@ -166,23 +166,17 @@ def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """``id`` and ``shingles`` of at least the documents with the ``doc_id`` of ``ids``.
 
-    Texts stay where they are read: tasks get a bit map of the wanted ids' hashes.
-    Its size is fixed; the fuller it is, the more sets are made in vain.
+    Texts stay where they are read: tasks get a bit map of the wanted ids.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS))
-    bits = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32).alias("at")).agg(F.bit_or(F.expr("1L << int(slot % 32)")).alias("bits"))
-    rows, words = bits.toPandas(), np.zeros(WANTED_BITS // 32, np.int64)
-    words[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    wanted = map_keys(ids, "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("slot").to_numpy()
-            batch = batch.filter(pa.array((shared.value[at // 32] >> (at % 32)) & 1 == 1))
+            batch = batch.filter(pa.array(wanted.holds(batch.column("slot").to_numpy())))
             found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["id", "shingles"])
 
-    return stored(texts(docs, slot.alias("slot")).mapInArrow(sets, "id long, shingles binary"), "shingles")
+    return stored(texts(docs, wanted.slot(F.col("doc_id").cast("long")).alias("slot")).mapInArrow(sets, "id long, shingles binary"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -204,14 +198,18 @@ def _with_registers(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, name: str) -> DataFrame:
-    """The members of each band in rows of about BLOCK, or fewer large ones, however many there are."""
+    """The members of each band in rows of about BLOCK, or fewer large ones, however many there are.
+
+    The rows of a band are numbered in ``<name>_part`` and lie in tasks of their own.
+    """
     size = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
     parts = members.groupBy("band").agg(F.ceil(size).alias("parts"))
     return (
         members.join(parts, "band")
-        .groupBy("band", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .withColumn(f"{name}_part", F.pmod(F.xxhash64("id"), "parts"))
+        .repartition("band", f"{name}_part")
+        .groupBy("band", f"{name}_part")
         .agg(F.collect_list(F.struct("id", "component", "n_shingles", "registers", "shingles")).alias(name))
-        .drop("part")
     )
 
 
@@ -246,9 +244,13 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame:
         return links
     signed = classes.select("id", "registers", "n_shingles")
     signed = signed.join(_full_sets(searched.select(F.col("id").alias("doc_id")), docs), "id")
-    few = _in_blocks(searched.filter("component != main").join(signed, "id"), "few")
-    block = _in_blocks(searched.join(signed, "id"), "block")
-    return links.union(stored(few.join(block, "band").mapInPandas(_search_blocks, "a long, b long"), "links"))
+    few = stored(_in_blocks(searched.filter("component != main").join(signed, "id"), "few"), "few")
+    block = stored(_in_blocks(searched.join(signed, "id"), "block"), "blocks")
+    # The blocks to compare are paired by number, so that a large band is dealt out by them.
+    pairs = few.select("band", "few_part").join(block.select("band", "block_part"), "band")
+    sides = pairs.join(few, ["band", "few_part"]).join(block, ["band", "block_part"])
+    found = sides.select("band", "few", "block").mapInPandas(_search_blocks, "a long, b long")
+    return links.union(stored(found, "links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -279,6 +281,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one document of each group of near-duplicates.
+
+    Rows that share a ``doc_id`` count as one document: one of them stays. Texts
+    that are NULL, empty or without words all stay, as do rows without ``doc_id``.
+    """
+    found = stored(near_duplicates(docs).select("doc_id", "kept"), "near-duplicates")
+    kept = docs.join(found.filter(~F.col("kept")), "doc_id", "left_anti")
+    repeated = found.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)

@@ -88,3 +88,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame(chain, "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(201)}, 500: 500, 900: 500}
+
+
+def test_one_row_stays_of_those_with_the_same_id(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (3, "", "c"), (3, "", "c"), (None, "x", "d"), (None, "x", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    left = near.without_near_duplicates(docs)
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, text, "a"), (3, "", "c"), (None, "x", "d"), (None, "x", "d")]
