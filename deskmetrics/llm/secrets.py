@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
-from deskmetrics.llm.tables import texts
+from deskmetrics.llm.key_map import map_keys
+from deskmetrics.llm.tables import stored, texts
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 # Kind -> pattern, group whose length counts, least length. Order breaks ties of start.
 RULES: dict[str, tuple[re.Pattern[str], int, int]] = {
     "assign": (
@@ -32,11 +33,25 @@ RULES: dict[str, tuple[re.Pattern[str], int, int]] = {
     ),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
-    "pem": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 40),
-    "jwt": (re.compile(r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"), 0, 30),
+    # A key's lines of 40 characters or more after its header; prose has no such words.
+    "pem": (
+        re.compile(
+            r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/]{40,}+={0,2})+"
+            r"(?:(?:\s+[A-Za-z0-9+/]+={0,2})?\s*-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
+        ),
+        0,
+        40,
+    ),
+    "jwt": (
+        re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
+        0,
+        30,
+    ),
     "hosted": (re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{20,})"), 0, 24),
 }
 BASE_KINDS = ("assign", "access", "hex")
+# Copies of one text are joined with its findings in so many groups.
+SALTS = 32
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 LEDGER_SCHEMA = f"blob string, version int, spans {SPANS_TYPE}"
 
@@ -58,6 +73,14 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"blob": batch["blob"], "version": RULES_VERSION, "spans": spans})
 
 
+def _salt(doc_id: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SALTS)).cast("int")
+
+
+def _salted(findings: DataFrame) -> DataFrame:
+    return findings.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def scan_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
     """``doc_id``, ``blob`` and ``spans`` (kind, start, end in characters) of every document.
 
@@ -88,7 +111,8 @@ def scan_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
         .groupBy("blob")
         .agg(F.first("spans").alias("spans"))
     )
-    return addressed.select("doc_id", "blob").join(findings, "blob", "left")
+    salted = addressed.select("doc_id", "blob", _salt().alias("__salt"))
+    return salted.join(_salted(findings), ["blob", "__salt"], "left").select("doc_id", "blob", "spans")
 
 
 @F.pandas_udf(StringType())
@@ -107,17 +131,30 @@ def _without(text: pd.Series, starts: pd.Series, ends: pd.Series, mark: pd.Serie
 def redact(docs: DataFrame, findings: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every span that ``scan_secrets`` found replaced by ``mark``.
 
-    Overlapping spans leave one mark. Other columns and NULL texts stay as they are.
+    Overlapping spans leave one mark. Other columns and NULL texts stay as they are,
+    and repeated rows are each cleaned. Texts without findings stay where they are
+    read; only those that may have some are joined with them by content.
     """
-    by_content = (
+    by_content = stored(
         findings.filter(F.col("spans").isNotNull())
         .groupBy(F.col("blob").alias("__blob"))
-        .agg(F.first("spans").alias("__spans"))
+        .agg(F.first("spans").alias("__spans")),
+        "secret-contents",
     )
+    contents = map_keys(by_content, "__blob")
+
+    @F.pandas_udf(BooleanType())
+    def listed(slots: pd.Series) -> pd.Series:
+        return pd.Series(contents.holds(slots.to_numpy()))
+
     text = F.col("text")
-    joined = docs.join(by_content, F.sha2(text, 256) == F.col("__blob"), "left")
+    addressed = docs.withColumn("__blob", F.sha2(F.coalesce(text, F.lit("")), 256))
+    addressed = addressed.withColumn("__listed", listed(contents.slot(F.col("__blob"))))
+    suspects = addressed.filter("__listed").withColumn("__salt", _salt())
+    joined = suspects.join(_salted(by_content), ["__blob", "__salt"], "left")
     clean = _without(text, F.col("__spans.start"), F.col("__spans.end"), F.lit(mark))
     # The function sees only rows with findings; the rest stay outside Python.
     found = joined.filter(F.col("__spans").isNotNull()).withColumn("text", clean)
     rest = joined.filter(F.col("__spans").isNull())
-    return found.select(*docs.columns).unionByName(rest.select(*docs.columns))
+    parts = [part.select(*docs.columns) for part in (addressed.filter("NOT __listed"), found, rest)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
