@@ -115,9 +115,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
-    return ledger.select(
-        "*", (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept")
-    )
+    verdict = [(~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept")]
+    first = ["doc_id", *quality_rules.MEASURES[:5]]
+    return ledger.select(*first, *verdict, *[c for c in ledger.columns if c not in first])
 
 
 def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
