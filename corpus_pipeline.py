@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table; ``run``
 writes it to the shared folder and hands what it reads back to the next stage.
+An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -15,28 +16,46 @@ from deskmetrics.session import fresh_dir
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Only the documents that pass the current quality policy."""
+    """Only the documents that pass the current quality policy.
+
+    NULL, empty and very short texts fail it; repeated rows are judged alike.
+    """
     return quality_rules.keep_passing(docs, "v1")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    Rows that share a ``doc_id`` are one document; NULL and empty texts all stay.
+    """
     return near_duplicates.without_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with every secret in their texts replaced by a mark."""
+    """All documents, with every secret in their texts replaced by a mark.
+
+    NULL and empty texts stay as they are. ``n_chars`` is counted anew, if present.
+    """
     clean = secrets.redact(docs, secrets.scan_secrets(docs, fresh_dir(spark, "secret-ledger")))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, those of scarce languages repeated until the target shares are met."""
+    """All documents, those of scarce languages repeated until the target shares are met.
+
+    Rows of the same text are repeated alike; NULL and empty texts have no tokens
+    and stay.
+    """
     return mixing.mix_documents(docs, docs.withColumn("domain", F.col("lang")), jobs.LANGUAGE_TARGETS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
+    """The place of every piece of every document in sequences of 2048 tokens.
+
+    A NULL or empty text is its end mark alone; repeated rows are packed each.
+    """
     return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.tiktoken"))
 
 
