@@ -197,16 +197,19 @@ def _with_registers(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
-def _in_blocks(members: DataFrame, name: str) -> DataFrame:
-    """The members of each band in rows of about BLOCK, or fewer large ones, however many there are.
-
-    The rows of a band are numbered in ``<name>_part`` and lie in tasks of their own.
-    """
+def _parts(members: DataFrame, name: str) -> DataFrame:
+    """Into how many blocks (``<name>_parts``) the members of each band go: of about BLOCK, or fewer large ones."""
     size = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
-    parts = members.groupBy("band").agg(F.ceil(size).alias("parts"))
+    return members.groupBy("band").agg(F.ceil(size).alias(f"{name}_parts"))
+
+
+def _in_blocks(members: DataFrame, parts: DataFrame, signed: DataFrame, name: str) -> DataFrame:
+    """The members of each block in one row. Blocks of a band lie in tasks of their own."""
+    part = F.pmod(F.xxhash64("id"), f"{name}_parts").alias(f"{name}_part")
     return (
         members.join(parts, "band")
-        .withColumn(f"{name}_part", F.pmod(F.xxhash64("id"), "parts"))
+        .select("band", part, "id", "component", "n_shingles")
+        .join(signed, "id")
         .repartition("band", f"{name}_part")
         .groupBy("band", f"{name}_part")
         .agg(F.collect_list(F.struct("id", "component", "n_shingles", "registers", "shingles")).alias(name))
@@ -239,16 +242,21 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     # the centre are compared with the whole band, block by block.
     placed = placed_by(links).drop("centre")
     apart = placed.filter("component != main")
-    searched = stored(placed.join(apart.select("band").distinct(), "band", "left_semi"), "searched")
+    searched = placed.join(apart.select("band").distinct(), "band", "left_semi")
+    searched = stored(searched.join(classes.select("id", "n_shingles"), "id"), "searched")
     if searched.isEmpty():
         return links
-    signed = classes.select("id", "registers", "n_shingles")
-    signed = signed.join(_full_sets(searched.select(F.col("id").alias("doc_id")), docs), "id")
-    few = stored(_in_blocks(searched.filter("component != main").join(signed, "id"), "few"), "few")
-    block = stored(_in_blocks(searched.join(signed, "id"), "block"), "blocks")
-    # The blocks to compare are paired by number, so that a large band is dealt out by them.
-    pairs = few.select("band", "few_part").join(block.select("band", "block_part"), "band")
-    sides = pairs.join(few, ["band", "few_part"]).join(block, ["band", "block_part"])
+    signed = _full_sets(searched.select(F.col("id").alias("doc_id")), docs).join(classes.select("id", "registers"), "id")
+    few = searched.filter("component != main")
+    few_parts, parts = _parts(few, "few"), _parts(searched, "block")
+    # Blocks to compare are paired by number, so that a large band is dealt out by them.
+    pairs = few_parts.join(parts, "band")
+    for name in ("few", "block"):
+        numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{name}_parts") - 1))
+        pairs = pairs.withColumn(f"{name}_part", numbers).drop(f"{name}_parts")
+    sides = pairs.join(_in_blocks(few, few_parts, signed, "few"), ["band", "few_part"]).join(
+        _in_blocks(searched, parts, signed, "block"), ["band", "block_part"]
+    )
     found = sides.select("band", "few", "block").mapInPandas(_search_blocks, "a long, b long")
     return links.union(stored(found, "links"))
 
