@@ -13,6 +13,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -63,9 +64,10 @@ def _shares(model: Classifier, column: pa.Array) -> tuple[np.ndarray, np.ndarray
 
     Rounding lets the search for rates work on groups of like documents.
     """
-    rows = list(trigram_shares(column))
     counts = [part.count_words() for part in slices(column, lower=False)]
-    shares = model.probabilities(np.stack(rows)) if rows else np.zeros((0, len(model.biases)))
+    # A text's vector is far larger than its shares: hold those of a few texts at a time.
+    shares = [model.probabilities(np.stack(some)) for some in batched(trigram_shares(column), 256)]
+    shares = np.concatenate([np.zeros((0, len(model.biases))), *shares])
     return np.concatenate([np.zeros(0, np.int64), *counts]), shares.round(2)
 
 
