@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -50,8 +50,6 @@ RULES: dict[str, tuple[re.Pattern[str], int, int]] = {
     "hosted": (re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{20,})"), 0, 24),
 }
 BASE_KINDS = ("assign", "access", "hex")
-# Copies of one text are joined with its findings in so many groups.
-SALTS = 32
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 LEDGER_SCHEMA = f"blob string, version int, spans {SPANS_TYPE}"
 
@@ -73,14 +71,6 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"blob": batch["blob"], "version": RULES_VERSION, "spans": spans})
 
 
-def _salt(doc_id: str = "doc_id") -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(SALTS)).cast("int")
-
-
-def _salted(findings: DataFrame) -> DataFrame:
-    return findings.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-
-
 def scan_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
     """``doc_id``, ``blob`` and ``spans`` (kind, start, end in characters) of every document.
 
@@ -104,15 +94,16 @@ def scan_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
     unseen = unseen.select("blob", "text").dropDuplicates(["blob"])
     unseen.mapInPandas(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
 
-    findings = (
+    # Stored, so that the join alone reads the copies of a text and can be split.
+    findings = stored(
         spark.read.schema(LEDGER_SCHEMA)
         .parquet(ledger_path)
         .filter((F.col("version") == RULES_VERSION) & (F.size("spans") > 0))
         .groupBy("blob")
-        .agg(F.first("spans").alias("spans"))
+        .agg(F.first("spans").alias("spans")),
+        "secret-findings",
     )
-    salted = addressed.select("doc_id", "blob", _salt().alias("__salt"))
-    return salted.join(_salted(findings), ["blob", "__salt"], "left").select("doc_id", "blob", "spans")
+    return addressed.select("doc_id", "blob").join(findings, "blob", "left")
 
 
 @F.pandas_udf(StringType())
@@ -150,8 +141,7 @@ def redact(docs: DataFrame, findings: DataFrame, mark: str = "[secret]") -> Data
     text = F.col("text")
     addressed = docs.withColumn("__blob", F.sha2(F.coalesce(text, F.lit("")), 256))
     addressed = addressed.withColumn("__listed", listed(contents.slot(F.col("__blob"))))
-    suspects = addressed.filter("__listed").withColumn("__salt", _salt())
-    joined = suspects.join(_salted(by_content), ["__blob", "__salt"], "left")
+    joined = addressed.filter("__listed").join(by_content, "__blob", "left")
     clean = _without(text, F.col("__spans.start"), F.col("__spans.end"), F.lit(mark))
     # The function sees only rows with findings; the rest stay outside Python.
     found = joined.filter(F.col("__spans").isNotNull()).withColumn("text", clean)
