@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, DoubleType
 
 from deskmetrics.llm.components import connected_components
 from deskmetrics.llm.key_map import map_keys
-from deskmetrics.llm.tables import stored, texts
+from deskmetrics.llm.tables import few_rows, stored, texts
 from deskmetrics.llm.words import mix, slices, windows
 
 SHINGLE_WORDS = 5
@@ -86,7 +86,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sizes, digests, found = [], [], []
         for s in shingle_sets(batch.column("text")):
             sizes.append(len(s))
@@ -171,7 +171,7 @@ def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = map_keys(ids, "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             batch = batch.filter(pa.array(wanted.holds(batch.column("slot").to_numpy())))
             found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["id", "shingles"])

@@ -65,3 +65,10 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]],
             yield batch(held)
 
     return df.mapInArrow(run, ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in columns.items()))
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps whose results are large."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
