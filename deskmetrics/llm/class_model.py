@@ -30,7 +30,7 @@ from deskmetrics.llm.word_classes import exchange_classes
 from deskmetrics.llm.words import slices
 
 CLASSES = 64
-CLUSTERED_WORDS = 512
+CLUSTERED_WORDS = 2048
 BLOCK_TOKENS = 1 << 20
 SHARD_ENTRIES = 1 << 20
 PRIOR_TOKENS = 10.0  # weight of the overall class shares in each class's transitions
@@ -115,7 +115,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _clustered_words(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _clustered_words(blocks: DataFrame, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent words, their classes, and how often one follows another.
 
     Every block reports its own most frequent words, twice as many as are
@@ -127,11 +127,11 @@ def _clustered_words(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
         for row in _rows(batches):
             block = Block.of(row)
             counts = block.counts()
-            most = np.argsort(-counts, kind="stable")[: 2 * CLUSTERED_WORDS]
+            most = np.argsort(-counts, kind="stable")[: 2 * wanted]
             yield _table({"word": block.words[most].view(np.int64), "n": counts[most]}, "word long, n long")
 
     reported = blocks.mapInArrow(report, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = reported.filter("n > 0").orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).collect()
+    top = reported.filter("n > 0").orderBy(F.desc("n"), "word").limit(wanted).collect()
     words = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
     size = len(words) + 1
 
@@ -345,11 +345,12 @@ def _transitions(scored: DataFrame, totals: WordTotals) -> np.ndarray:
     return np.log10(np.maximum(np.column_stack([follows, follows @ unseen]), 1e-300))
 
 
-def score_texts(docs: DataFrame, held_out: Column | str = "held_out") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column | str = "held_out", clustered_words: int = CLUSTERED_WORDS) -> DataFrame:
     """Scores of every text under a model of the texts that are not held out.
 
     ``held_out`` is a boolean column of ``docs``; NULL counts as false. Texts are
-    split into lower-cased words and one end; NULL text has the end alone.
+    split into lower-cased words and one end; NULL text has the end alone. So many
+    of the most frequent words as ``clustered_words`` says take part in the exchange.
 
     ======================= ==================================================
     ``doc_id, held_out``    as given
@@ -364,7 +365,7 @@ def score_texts(docs: DataFrame, held_out: Column | str = "held_out") -> DataFra
     held = F.coalesce(F.col(held_out) if isinstance(held_out, str) else held_out, F.lit(False))
     read = texts(docs.withColumn("__held", held), F.col("__held").alias("held_out"))
     blocks = stored(read.mapInArrow(_make_blocks, BLOCK_SCHEMA), "blocks")
-    vocabulary = _vocabulary(blocks, *_clustered_words(blocks))
+    vocabulary = _vocabulary(blocks, *_clustered_words(blocks, clustered_words))
     totals = WordTotals.of(vocabulary)
     scored = stored(_score_words(blocks, vocabulary, totals), "scored")
     transitions = _transitions(scored, totals).ravel()

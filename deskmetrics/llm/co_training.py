@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskmetrics.llm.words import TextSlice, slices
 
 LABELLED_PAGES = 8_000  # used for training at most, about
-POOL_PAGES = 4_000  # unlabelled pages that the views label for each other
+POOL_PAGES = 4_000  # unlabelled pages that the views label for each other; more of them drown the given labels
 ROUNDS = 3
 SURE = 0.98
 FEATURE_BITS = 18
@@ -228,7 +228,7 @@ def _read(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *hashed)
 
 
-def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str]) -> TwoViews:
+def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], pool_pages: int = POOL_PAGES) -> TwoViews:
     """Train on a bounded sample of ``docs`` and the 0/1 ``good`` that ``labels`` gives for ``doc_id``.
 
     Where labels of an id disagree, the worst counts; NULL labels are left out.
@@ -236,7 +236,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str]) -> TwoVie
     known = labels.groupBy("doc_id").agg(F.min(F.col("good").cast("int")).alias("good")).filter("good IS NOT NULL")
     pages, names = _read(docs, metadata), [f"__{m}" for m in metadata]
     given = _sampled(pages.join(known, "doc_id"), LABELLED_PAGES)
-    pool = _sampled(pages.join(known, "doc_id", "left_anti"), POOL_PAGES).withColumn("good", F.lit(-1))
+    pool = _sampled(pages.join(known, "doc_id", "left_anti"), pool_pages).withColumn("good", F.lit(-1))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 FREQUENT_WORDS = 50_000
 REPORTED_PER_TASK = 20_000
 REMEMBERED_WORDS = 200_000
+LONGEST_REMEMBERED = 64  # characters; longer words are rare and go through the tokenizer each time
 # White space that is neither a plain separator nor part of a word everywhere:
 # texts holding it are split by the tokenizer itself.
 _RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
@@ -45,6 +46,8 @@ class WordLengths(dict):
         self._encode, self._frequent = tokenizer(path).encode, frequent
 
     def __missing__(self, word: str) -> int:
+        if len(word) > LONGEST_REMEMBERED:
+            return len(self._encode(word, add_special_tokens=False))
         if len(self) >= len(self._frequent) + REMEMBERED_WORDS:
             self.clear()
             self.update(self._frequent)
@@ -58,7 +61,8 @@ class WordLengths(dict):
 
 
 def frequent_words(docs: DataFrame, top: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent words of all texts, found from each task's own summary.
+    """The most frequent words of all texts that are short enough to be remembered,
+    found from each task's own summary.
 
     The summaries are bounded, so a word spread thinly may be missing; it is
     then counted by the workers, and no result depends on it.
@@ -68,7 +72,7 @@ def frequent_words(docs: DataFrame, top: int = FREQUENT_WORDS) -> list[str]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                seen.update(text.as_py().split())
+                seen.update(w for w in text.as_py().split() if len(w) <= LONGEST_REMEMBERED)
                 if len(seen) > 20 * REPORTED_PER_TASK:
                     seen = Counter(dict(seen.most_common(2 * REPORTED_PER_TASK)))
         words, counts = zip(*seen.most_common(REPORTED_PER_TASK)) if seen else ((), ())
@@ -84,6 +88,7 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
 
     ``vocabulary`` is a ``tokenizers`` file that every executor can open, of the
     kind that drops white space. NULL text counts as empty: no bytes, no tokens.
+    Repeated rows are counted each.
     """
     encode = tokenizer(vocabulary).encode
     lengths = {w: len(encode(w, add_special_tokens=False)) for w in frequent_words(docs)}

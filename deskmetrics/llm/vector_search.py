@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,6 +135,22 @@ def _true_neighbours(asked: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
     return found.withColumn("nth", nth).filter(F.col("nth") <= k).select("query", "id")
 
 
+def _until_found(graph: CentroidGraph, points: np.ndarray, true: pd.DataFrame, most: int, ratio: float) -> int:
+    """``most``, raised until the search that queries use finds WANTED_RECALL of the neighbours.
+
+    ``true`` has a row for each ``list`` that holds a neighbour ``id`` of the point
+    ``query``. With many centres that search follows the graph and may miss some.
+    """
+    while most < len(graph.centres):
+        near, far = graph.nearest(points, most)
+        near = np.where(far <= ratio * far[:, :1] + 1e-6, near, -1)
+        found = (near[true["query"]] == true["list"].to_numpy()[:, None]).any(axis=1)
+        if pd.Series(found).groupby([true["query"].to_numpy(), true["id"].to_numpy()]).any().mean() >= WANTED_RECALL:
+            break
+        most += most // 2 + 1
+    return min(most, len(graph.centres))
+
+
 def _reach(queries: DataFrame, filed: DataFrame, graph: CentroidGraph, place, k: int) -> tuple[int, float]:
     """How many lists a query has to read, and how much farther than the nearest they
     may be, to find WANTED_RECALL of the neighbours."""
@@ -142,7 +159,8 @@ def _reach(queries: DataFrame, filed: DataFrame, graph: CentroidGraph, place, k:
         return READ_LISTS, WORTH_READING
     true = _true_neighbours(asked, filed, k).join(filed.select("id", "lists"), "id").select("query", F.explode("lists").alias("list"), "id")
     true = true.toPandas()
-    near, far = graph.nearest(place(_matrix(asked.column("vector").combine_chunks())), len(graph.centres))
+    points = place(_matrix(asked.column("vector").combine_chunks()))
+    near, far = graph.nearest(points, len(graph.centres))
     true["place"] = np.argsort(near, axis=1)[true["query"], true["list"]]
     first = true.groupby(["query", "id"])["place"].min()
     query, places = first.index.get_level_values("query"), first.to_numpy()
@@ -152,7 +170,8 @@ def _reach(queries: DataFrame, filed: DataFrame, graph: CentroidGraph, place, k:
     farther = far[query, places] / np.maximum(far[query, 0], 1e-6)
     ratio = max(WORTH_READING, float(np.quantile(farther, (1 + WANTED_RECALL) / 2, method="higher")))
     needed = np.sort(np.where(farther <= ratio, places, len(graph.centres) - 1))
-    return max(READ_LISTS, int(needed[int(np.ceil(WANTED_RECALL * len(needed))) - 1]) + 1), ratio
+    most = max(READ_LISTS, int(needed[int(np.ceil(WANTED_RECALL * len(needed))) - 1]) + 1)
+    return _until_found(graph, points, true, most, ratio), ratio
 
 
 def _scored(queries: DataFrame, vectors: DataFrame, best: int) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import vector_search
@@ -79,3 +80,19 @@ def test_graph_finds_the_nearest_centres():
     assert (near[:, 0] == true.argmin(axis=1)).mean() > 0.98
     assert np.allclose(far, np.take_along_axis(true, near, axis=1), atol=1e-2)
     assert np.bincount(true.argmin(axis=1), minlength=200).max() < 80
+
+
+def test_more_lists_are_read_where_the_graph_misses_some():
+    class Forgetful:
+        """Finds the centre next to each point only when asked for 50 or more."""
+
+        centres = np.zeros((200, 2))
+
+        def nearest(self, points, count):
+            near = np.tile(np.arange(1, count + 1), (len(points), 1))
+            near[:, -1] = 0 if count >= 50 else count
+            return near, np.ones(near.shape)
+
+    true = pd.DataFrame({"query": [0, 1, 1], "id": [7, 8, 8], "list": [0, 0, 199]})
+    assert 50 <= vector_search._until_found(Forgetful(), np.zeros((2, 2)), true, 10, 1.5) < 80
+    assert vector_search._until_found(Forgetful(), np.zeros((2, 2)), true, 60, 1.5) == 60
