@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import approx, audits, bundle, forecast, hourly, queueing, scorecard, shifts, sla, volume
+from deskmetrics.plans import approx, audits, bundle, forecast, hourly, planning, queueing, scorecard, shifts, sla, subjects, volume
 from deskmetrics.plans.counts import HANDLING, WAIT, DeskCounts, count_tickets, stored_counts
 from deskmetrics.session import fresh_dir, job_dir
 from deskmetrics.sources import workbook
@@ -101,6 +101,19 @@ def shift_load_forecast_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.shift_load_forecast(hourly.hourly_profile_full(_tickets(spark, tables_dir)))
 
 
+def shift_staffing_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick-ups are counted once, for the shift labels and the output alike."""
+    t = _tickets(spark, tables_dir)
+    counts = stored_counts(count_tickets(t), fresh_dir(spark, "shift_staffing_need"), ["pickups", "arrivals"])
+    labels = shifts.shift_assignment(counts)
+    forecast = hourly.shift_load_forecast(hourly.hourly_profile(counts))
+    return planning.shift_staffing_need(forecast, shifts.shift_throughput(counts, labels), labels)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.forecast_backtest(_tickets(spark, tables_dir))
+
+
 # Shifts ----------------------------------------------------------------------
 
 
@@ -195,6 +208,14 @@ def channel_sla_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sla.channel_sla_breakdown(_tickets(spark, tables_dir))
 
 
+def moderator_peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sla.moderator_peer_comparison(_tickets(spark, tables_dir))
+
+
+def contact_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subjects.contact_reasons(_tickets(spark, tables_dir))
+
+
 def slowest_waits_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sla.slowest_waits_top_k(_tickets(spark, tables_dir))
 

@@ -45,13 +45,17 @@ def representative_period_detection(
     min_days: int = 3,
     first: date | None = None,
     last: date | None = None,
+    drift: float | None = 0.03,
 ) -> DataFrame:
     """Per team, the earliest date from which daily volume stays steady.
 
     A run of days from ``d`` to the team's last date is steady when every
     day lies within ``tolerance`` of the run's mean. ``steady_from`` is the
     earliest ``d`` such that every run starting on or after it (of at least
-    ``min_days`` days) is steady. Runs are running windows from the last day
+    ``min_days`` days) is steady, and whose first ``min_days`` days differ from the
+    later ones by no more than ``drift`` or by what chance does to counts (two
+    standard errors). Volume that still climbs or falls thus has no steady period
+    yet; ``drift`` None leaves that test out. Runs are running windows from the last day
     backwards, one row per date, so no pairs of dates are formed.
     """
     daily = _daily_team_requests(tickets, config, first, last)
@@ -71,7 +75,16 @@ def representative_period_detection(
     flagged = runs.withColumn("_steady", steady.cast("int")).withColumn(
         "_all_later_steady", F.min("_steady").over(backwards)
     )
-    starts = flagged.where((F.col("_all_later_steady") == 1) & (F.col("run_days") >= min_days)).groupBy("team").agg(
+    level = F.lit(True)
+    if drift is not None:
+        onwards = Window.partitionBy("team").orderBy("date")
+        head = onwards.rowsBetween(Window.currentRow, min_days - 1)
+        rest = onwards.rowsBetween(min_days, Window.unboundedFollowing)
+        flagged = flagged.withColumns({"_head": F.avg("requests").over(head), "_rest": F.avg("requests").over(rest)})
+        later = F.col("run_days") - min_days
+        chance = 2 * F.sqrt(F.col("_rest") * (F.lit(1 / min_days) + F.try_divide(F.lit(1.0), later)))
+        level = (later >= min_days) & (F.abs(F.col("_head") - F.col("_rest")) <= F.greatest(drift * F.col("_rest"), chance))
+    starts = flagged.where((F.col("_all_later_steady") == 1) & (F.col("run_days") >= min_days) & level).groupBy("team").agg(
         F.min("date").alias("steady_from")
     )
     summary = daily.join(starts, "team", "left").groupBy("team", "steady_from").agg(
@@ -132,7 +145,7 @@ def slot_demand_forecast(
         "team", "date", "time_slot", F.coalesce("requests", F.lit(0)).alias("requests")
     )
     steady = representative_period_detection(
-        tickets, config, tolerance, min_steady_days, first=train_from, last=train_to
+        tickets, config, tolerance, min_steady_days, first=train_from, last=train_to, drift=None
     ).select(
         "team", "steady_from"
     )

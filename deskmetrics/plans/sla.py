@@ -415,3 +415,37 @@ def weekly_sla_trend(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFr
             "handling_breach_pct_change", F.col("handling_breach_pct") - F.lag("handling_breach_pct").over(prev)
         )
     )
+
+
+def moderator_peer_comparison(tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Each moderator's late pick-ups and slow tickets beside what colleagues would
+    have had on the same team, day and shift slot.
+
+    ``late_expected`` and ``slow_expected`` add up, over the moderator's tickets that
+    have peers, the share of the peers' tickets that were late or slow. Someone who
+    works hard shifts has a high expected count, someone slower than the colleagues
+    exceeds it. A missing time is no breach; all figures are 0 without any peers.
+    """
+    rows = _wait_and_handling(
+        tickets.where(F.col("moderator").isNotNull() & F.col("start_time").isNotNull()),
+        F.col("moderator"),
+        F.col("team"),
+        date_of("start_time").alias("date"),
+        slot_of_hour(F.hour("start_time"), config).alias("time_slot"),
+    )
+    own = rows.groupBy("moderator", "team", "date", "time_slot").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("w") > _limit_micros(config.wait_limit_minutes)).alias("late"),
+        F.count_if(F.col("h") > _limit_micros(config.handling_limit_minutes)).alias("slow"),
+    )
+    everyone = Window.partitionBy("team", "date", "time_slot")
+    beside = own.select("*", *[(F.sum(c).over(everyone) - F.col(c)).alias(f"peer_{c}") for c in ("n", "late", "slow")])
+
+    def total(value: Column, zero: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("peer_n") > 0, value)), zero)
+
+    def breaches(name: str) -> list[Column]:
+        expected = F.col("n") * F.col(f"peer_{name}") / F.col("peer_n")
+        return [total(F.col(name), F.lit(0)).alias(name), total(expected, F.lit(0.0)).alias(f"{name}_expected")]
+
+    return beside.groupBy("moderator").agg(total(F.col("n"), F.lit(0)).alias("compared"), *breaches("late"), *breaches("slow"))
