@@ -145,8 +145,8 @@ def _clustered_words(blocks: DataFrame, wanted: int) -> tuple[np.ndarray, np.nda
         yield _table({"pair": seen, "n": total[seen]}, "pair long, n long")
 
     counts = np.zeros(size * size, np.int64)
-    found = blocks.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    found = blocks.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     counts = counts.reshape(size, size)
     classes = exchange_classes(counts, CLASSES)
     return words, np.append(classes, CLASSES), counts
