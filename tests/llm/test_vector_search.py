@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -82,6 +84,15 @@ def test_graph_finds_the_nearest_centres():
     assert np.bincount(true.argmin(axis=1), minlength=200).max() < 80
 
 
+def test_fitting_centres_takes_little_memory():
+    points = np.random.default_rng(9).normal(size=(20_000, 8)).astype(np.float32)
+    tracemalloc.start()
+    balanced_centres(points, 1000, rounds=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < points.nbytes * 1000 / 8 / 2  # half of all distances
+
+
 def test_more_lists_are_read_where_the_graph_misses_some():
     class Forgetful:
         """Finds the centre next to each point only when asked for 50 or more."""
