@@ -3,9 +3,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from deskmetrics.llm import class_model
 from deskmetrics.llm.word_classes import exchange_classes
@@ -60,3 +62,25 @@ def test_exchange_separates_two_kinds_of_words():
         pairs[20 + b, a] += 1
     classes = exchange_classes(pairs, 2)
     assert len({*classes[:20]}) == len({*classes[20:]}) == 1 and classes[0] != classes[20]
+
+
+def test_classes_are_chosen_without_all_contexts_at_once():
+    rng, count, blocks = np.random.default_rng(3), 150_000, 20
+    gains = rng.normal(size=(class_model.CONTEXTS, class_model.CLASSES)).astype(np.float32)
+    rows, places, total = {"sizes": [], "contexts": [], "times": []}, [], np.zeros((count, class_model.CONTEXTS), np.float32)
+    for _ in range(blocks):
+        place = np.sort(rng.choice(count, count // 2, replace=False))
+        sizes = rng.integers(0, 20, len(place)).astype(np.uint8)
+        contexts = rng.integers(0, class_model.CONTEXTS, sizes.sum()).astype(np.uint8)
+        times = rng.integers(1, 9, len(contexts)).astype("<u4")
+        np.add.at(total, (np.repeat(place, sizes), contexts), times.astype(np.float32))
+        places.append(place)
+        for name, value in (("sizes", sizes), ("contexts", contexts), ("times", times)):
+            rows[name].append(value.tobytes())
+    asked, place = pa.table(rows), np.concatenate(places)
+    tracemalloc.start()
+    best = class_model._best_classes(asked, place, count, gains)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (best == np.argmax(total @ gains, axis=1)).mean() > 0.9999
+    assert most < 8 * sum(map(len, rows["contexts"]))  # one number for each context
