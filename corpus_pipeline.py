@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table; ``run``
 writes it to the shared folder and hands what it reads back to the next stage.
 An empty table passes through all stages.
+
+Whoever writes a stage's table runs its last step, so stages that end in Python
+lower the session's limit on the size of batches sent there, and leave it so.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import jobs, mixing, near_duplicates, packing, quality_rules, secrets
-from deskmetrics.llm.tables import read_table, stored
+from deskmetrics.llm.tables import limit_batches, read_table, stored
 from deskmetrics.session import fresh_dir
 
 
@@ -20,6 +23,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     NULL, empty and very short texts fail it; repeated rows are judged alike.
     """
+    limit_batches(spark)
     return quality_rules.keep_passing(docs, "v1")
 
 
@@ -36,6 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     NULL and empty texts stay as they are. ``n_chars`` is counted anew, if present.
     """
+    limit_batches(spark)
     clean = secrets.redact(docs, secrets.scan_secrets(docs, fresh_dir(spark, "secret-ledger")))
     if "n_chars" not in docs.columns:
         return clean
@@ -48,6 +53,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Rows of the same text are repeated alike; NULL and empty texts have no tokens
     and stay.
     """
+    limit_batches(spark)
     return mixing.mix_documents(docs, docs.withColumn("domain", F.col("lang")), jobs.LANGUAGE_TARGETS)
 
 
@@ -56,6 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     A NULL or empty text is its end mark alone; repeated rows are packed each.
     """
+    limit_batches(spark)
     return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.tiktoken"))
 
 
