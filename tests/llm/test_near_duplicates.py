@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from deskmetrics.llm import near_duplicates as near
 from deskmetrics.llm.components import connected_components
@@ -96,3 +97,37 @@ def test_one_row_stays_of_those_with_the_same_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     left = near.without_near_duplicates(docs)
     assert sorted(map(tuple, left.collect()), key=str) == [(1, text, "a"), (3, "", "c"), (None, "x", "d"), (None, "x", "d")]
+
+
+def test_texts_too_different_for_any_link_are_not_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    base = [word() for _ in range(300)]
+    rows = []
+    for i in range(60):
+        copy = list(base)
+        for at in rng.sample(range(0, 300, 5), 2 if i < 30 else 14):
+            copy[at] = word()
+        rows.append((i, " ".join(copy)))
+    compared = []
+    in_blocks = near._in_blocks
+    monkeypatch.setattr(near, "_in_blocks", lambda members, *more: compared.append(members.count()) or in_blocks(members, *more))
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = by_hand(rows)
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
+    assert len(set(expected.values())) == 31
+    assert sum(compared) == 0
+
+
+def test_reach_admits_every_link(spark):
+    rows = [(i, t) for i, t in made_up_texts(2) if t and t.strip()]
+    rows.append((rows[0][0], "another text with the same id as one before"))
+    sets = [(i, next(near.shingle_sets(pa.array([t])))) for i, t in rows]
+    members = spark.createDataFrame([(i, len(s)) for i, s in sets], "id long, n_shingles long")
+    table = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sets], "id long, shingles binary")
+    reach = {(r["id"], r["n_shingles"]): r["reach"] for r in near._with_reach(members, table).collect()}
+    for i, a in sets:
+        for k, b in sets:
+            if i != k and near.similar_sets(a.tobytes(), b.tobytes()):
+                assert len(b) <= reach[i, len(a)]
+    assert any(most < size * 3 // 4 for (_, size), most in reach.items())
