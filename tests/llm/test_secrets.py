@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 import time
 
@@ -45,6 +46,21 @@ def test_redaction_leaves_the_rest(spark, tmp_path):
     assert found == {**dict(enumerate(TEXTS)), 0: "é [secret]' and [secret]", 5: "é [secret]' and [secret]", 2: "[secret] 0123456789abcde"}
 
 
+def test_redaction_needs_one_python_process_per_task(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    clean = secrets.redact(docs, secrets.scan_secrets(docs, str(tmp_path / "ledger")))
+    above, most = [], 0  # place of each step above a line of the plan, Python steps down to it in its task
+    for line in clean._jdf.queryExecution().executedPlan().toString().splitlines():
+        if not (step := re.search(r"[A-Za-z]+", line)):
+            continue
+        while above and above[-1][0] >= step.start():
+            above.pop()
+        steps = (above[-1][1] if above else 0) + ("Python" in step[0])
+        above.append((step.start(), 0 if "Exchange" in step[0] else steps))
+        most = max(most, steps)
+    assert most == 1
+
+
 def test_prose_after_a_key_header_stays():
     # A made-up key: no such key exists.
     body = "\n".join(["MIIabc+/" * 8] * 3 + ["abcd=="])
